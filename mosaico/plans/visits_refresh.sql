@@ -1,0 +1,32 @@
+-- Warehouse visits: one labelled row per visit of a registered tenant.
+SELECT DISTINCT
+  v.cd_atendimento, v.dt_data, v.dt_hora, v.nr_controle,
+  strftime(v.dt_agendamento, '%Y-%m-%d %H:%M:%S') AS dt_agendamento,
+  t.tenant_id AS cd_empresa,
+  p.ds_medico AS ds_executante,
+  a.ds_label AS ds_aviso,
+  v.dt_hora_entrada AS entrada, v.dt_hora_senha AS senha, v.dt_hora_ficha AS ficha,
+  v.dt_hora_sala00 AS entrada_preparo, v.dt_hora_sala10 AS saida_preparo,
+  v.dt_hora_sala01 AS entrada_exame, v.dt_hora_sala02 AS saida_exame,
+  v.dt_hora_saida AS saida,
+  CASE v.ds_status
+    WHEN 1 THEN 'CANCELADO' WHEN 2 THEN 'MARCADO' WHEN 3 THEN 'CONFIRMADO'
+    WHEN 4 THEN 'BLOQUEADO' WHEN 5 THEN 'ATENDIDO' WHEN 6 THEN 'ENTREGA RESULTADO'
+    WHEN 7 THEN 'MODIFICACAO DADOS' WHEN 8 THEN 'TRANSFERENCIA HORARIO'
+    WHEN 9 THEN 'IMPRESSAO FICHA' WHEN 10 THEN 'DIGITACAO LAUDO' WHEN 11 THEN 'RECEPCAO'
+    WHEN 12 THEN 'IMPRESSAO LAUDO' WHEN 13 THEN 'IMPRESSAO ETIQUETA' WHEN 14 THEN 'CONGELADO'
+    WHEN 15 THEN 'ASSINATURA LAUDO' WHEN 16 THEN 'ASSINATURA PROVISORIA'
+    WHEN 17 THEN 'IMPRESSAO PROTOCOLO'
+  END AS ds_status,
+  v.cd_paciente,
+  l.ds_label AS ds_localizacao
+FROM visits v
+JOIN codes r ON r.ds_source = v.ds_source AND r.ds_kind = 'sala' AND r.cd_code = v.cd_sala
+JOIN codes s ON s.ds_source = v.ds_source AND s.ds_kind = 'empresa' AND s.cd_code = r.cd_parent
+JOIN tenants t ON t.ds_source = v.ds_source AND t.cd_local = s.cd_code
+JOIN physicians p ON p.ds_source = v.ds_source AND p.cd_medico = v.cd_medico
+LEFT JOIN codes a ON a.ds_source = v.ds_source AND a.ds_kind = 'aviso' AND a.cd_code = v.nr_aviso
+LEFT JOIN codes l ON l.ds_source = v.ds_source AND l.ds_kind = 'localizacao'
+  AND l.cd_code = v.cd_localizacao
+WHERE EXISTS (SELECT 1 FROM patients pa
+              WHERE pa.ds_source = v.ds_source AND pa.cd_paciente = v.cd_paciente)

@@ -1,0 +1,17 @@
+from pathlib import Path
+
+import pytest
+
+from compare import assert_same_rows
+from mosaico.plans import visits
+
+SQL = Path(visits.__file__).with_name("visits_refresh.sql").read_text()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_visits_refresh_matches_sql(spark, scale):
+    from conftest import data_dir
+    d = data_dir(scale)
+    df = visits.visits_refresh(spark, d)
+    assert df.schema.names == [f.name for f in visits.VISITS_OUT.fields]
+    assert_same_rows(df, SQL, d)
