@@ -24,7 +24,7 @@ from mosaico.schemas import TICKET_FIELDS, TICKET_FIELDS_OUT, TICKETS_OUT
 from mosaico.sources.tables import Sources
 
 PAGE_SCHEMA = T.StructType([
-    T.StructField("total_itens", T.LongType()),
+    T.StructField("total_itens", T.StringType()),
     T.StructField("data", T.ArrayType(T.StringType())),
 ])
 CUSTOM_FIELD = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "label", "value")])
