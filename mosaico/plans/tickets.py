@@ -90,30 +90,28 @@ def ticket_fields_from_items(items: DataFrame) -> DataFrame:
             .select("id", "idchamado", "f.label", "f.value"))
 
 
-def tickets_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tickets table: one row per ticket, 30 text fields."""
+def _tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return tickets_from_items(accepted_items(Sources(spark, source_dir).ticket_pages))
 
 
-def ticket_fields_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ticket custom-fields table: one row per field id and ticket."""
+def _ticket_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return ticket_fields_from_items(accepted_items(Sources(spark, source_dir).ticket_pages))
 
 
-def rejected_items(pages: DataFrame) -> DataFrame:
-    """Quarantine rows: bad pages (``pos`` NULL) and rejected items with a reason."""
-    parsed = parse_pages(pages)
-    bad = parsed.where(F.col("data").isNull()).select(
+def rejected_from_checked(pages: DataFrame, checked: DataFrame) -> DataFrame:
+    """Quarantine rows from the pages and their already checked items
+    (``feed_items``): bad pages (``pos`` NULL) and rejected items with a reason."""
+    bad = parse_pages(pages).where(F.col("data").isNull()).select(
         "page", "dt_fetch", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("idchamado"), F.lit("bad page").alias("ds_reason"))
-    items = feed_items(pages).where(F.col("ds_reason").isNotNull()).select(
+    items = checked.where(F.col("ds_reason").isNotNull()).select(
         "page", "dt_fetch", "pos", F.col("item.idchamado").alias("idchamado"), "ds_reason")
     return bad.unionByName(items)
 
 
-def ticket_items_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every landed page or ticket item that cannot be loaded, with its reason."""
-    return rejected_items(Sources(spark, source_dir).ticket_pages)
+def rejected_items(pages: DataFrame) -> DataFrame:
+    """Quarantine rows: bad pages (``pos`` NULL) and rejected items with a reason."""
+    return rejected_from_checked(pages, feed_items(pages))
 
 
 # -- reports ----------------------------------------------------------------------
@@ -133,7 +131,7 @@ def ticket_copy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticket_custom_field_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ticket's custom fields as one label-to-value map (smallest field id
     wins a shared label)."""
-    f = ticket_fields_refresh(spark, source_dir)
+    f = _ticket_fields(spark, source_dir)
     per_label = f.groupBy("idchamado", "label").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "value")).alias("first"))
     entry = F.when(F.col("label").isNotNull(),
@@ -153,7 +151,7 @@ def _times(t: DataFrame) -> DataFrame:
 
 def ticket_resolution_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creation, first response and closing times, and hours to each."""
-    t = _times(tickets_refresh(spark, source_dir))
+    t = _times(_tickets(spark, source_dir))
     return t.select("idchamado", "created", "first_response", "closed",
                     hours_between("created", "first_response").alias("hours_to_first_response"),
                     hours_between("created", "closed").alias("hours_to_close"))
@@ -161,7 +159,7 @@ def ticket_resolution_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_sla_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly tickets opened, closed, and deadlines met or missed per department."""
-    t = _times(tickets_refresh(spark, source_dir)).withColumn("month", month_text("created"))
+    t = _times(_tickets(spark, source_dir)).withColumn("month", month_text("created"))
     sla = F.col("sla_deadline_cumprido")
     return t.groupBy("departamento", "month").agg(
         F.count("*").alias("n_tickets"), F.count("closed").alias("n_closed"),
@@ -172,7 +170,7 @@ def ticket_sla_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticket_open_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets open at the end of each day, from the first to the last creation day."""
     from pyspark.sql import Window
-    t = (_times(tickets_refresh(spark, source_dir)).where(F.col("created").isNotNull())
+    t = (_times(_tickets(spark, source_dir)).where(F.col("created").isNotNull())
          .select(F.to_date("created").alias("c"), F.to_date("closed").alias("x")))
     # A ticket leaves the backlog at the end of the later of its creation and
     # closing days; a ticket never closed stays in it.

@@ -71,15 +71,10 @@ def vaccinations_batch(src: Sources, dims: Dimensions, source: str = DEFAULT_SOU
     ).to(VACCINATIONS_OUT)
 
 
-def vaccinations_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The vaccination-clinic table of the default source and site."""
-    src = Sources(spark, source_dir)
-    return vaccinations_batch(src, Dimensions(src))
-
-
 def vaccination_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly doses, private revenue and distinct patients per procedure."""
-    v = vaccinations_refresh(spark, source_dir)
+    src = Sources(spark, source_dir)
+    v = vaccinations_batch(src, Dimensions(src))
     return v.groupBy("data_mes", "ds_procedimento").agg(
         F.count("*").alias("n_doses"),
         F.sum("nr_vl_particular").alias("total_particular"),

@@ -55,12 +55,6 @@ def visits_batch(src: Sources, dims: Dimensions, where: Column | None = None) ->
     return visit_rows(src, dims, where).dropDuplicates(list(VISITS_KEY)).select(*VISITS_OUT.names)
 
 
-def visits_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The consolidated visits table for every registered tenant."""
-    src = Sources(spark, source_dir)
-    return visits_batch(src, Dimensions(src))
-
-
 def visits_legacy_booking_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking time as the old warehouse rendered it (12-hour clock, month in
     the minutes place), for matching rows loaded by the old system."""
@@ -70,11 +64,9 @@ def visits_legacy_booking_text(spark: SparkSession, source_dir: str) -> DataFram
                        legacy_timestamp_text("_agendamento").alias("dt_agendamento_legacy"))
 
 
-def visits_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def visit_rejects(src: Sources, dims: Dimensions) -> DataFrame:
     """Every source visit the load skips, with the first check it fails:
     room, site, tenant, performer, patient."""
-    src = Sources(spark, source_dir)
-    dims = Dimensions(src)
     v = src.visits.select("ds_source", "cd_atendimento", "cd_sala", "cd_medico",
                           "cd_paciente").dropDuplicates(["ds_source", "cd_atendimento"])
     rooms = dims.codes("sala", "cd_sala").select("ds_source", "cd_sala", "cd_sala_parent")
