@@ -86,7 +86,7 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)
@@ -95,7 +95,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
     """The table's rows in schema order; an empty frame if it was never written."""
     path = table_path(warehouse, spec.name)
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.names)
 
@@ -136,7 +136,7 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
     alone (an empty extract never clears a tenant). Returns the audit rows.
     """
     path = table_path(warehouse, spec.name)
-    exists = _exists(spark, path)
+    exists = table_exists(spark, path)
     target = read_table(spark, warehouse, spec)
     batch, rejected = null_key_split(batch.select(*spec.schema.names), spec.keys)
     quarantine(spark, warehouse, spec.name, rejected)
@@ -239,7 +239,7 @@ def upsert_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: Da
     batch, rejected = null_key_split(batch.select(*spec.schema.names), spec.keys)
     quarantine(spark, warehouse, spec.name, rejected)
     path = table_path(warehouse, spec.name)
-    if _exists(spark, path):
+    if table_exists(spark, path):
         _write_whole(spark, spec.merge(read_table(spark, warehouse, spec), batch), warehouse,
                      spec, staged=True)
     else:

@@ -21,13 +21,22 @@ class Sources:
     filters into the Parquet reader for whatever the plan asks of it.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.overrides = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_source(self.spark, self.source_dir, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Sources":
+        """The same sources with one table taken from ``df`` (for example, one
+        micro-batch of a landed extract)."""
+        return Sources(self.spark, self.source_dir, {**self.overrides, name: df})
+
     @cached_property
     def tenants(self) -> DataFrame:
         return self.table("tenants")
