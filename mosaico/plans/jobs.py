@@ -116,13 +116,30 @@ def quarantine(spark: SparkSession, warehouse: str, table: str, rejects: DataFra
         "append").parquet(table_path(warehouse, f"quarantine/{table}"))
 
 
+def _null_key(keys: Sequence[str]):
+    if not keys:
+        return F.lit(False)
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
 def null_key_split(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, rows with a NULL key part and a reason)."""
-    if not keys:
-        return batch, batch.limit(0).withColumn("ds_reason", F.lit("null key"))
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return (batch.where(~any_null),
-            batch.where(any_null).withColumn("ds_reason", F.lit("null key")))
+    flag = _null_key(keys)
+    return batch.where(~flag), batch.where(flag).withColumn("ds_reason", F.lit("null key"))
+
+
+def stage_batch(spark: SparkSession, batch: DataFrame, spec: TableSpec, run: str
+                ) -> tuple[DataFrame, DataFrame]:
+    """Compute the batch once into the run folder and split it into loadable
+    rows and NULL-key rejects; every later step of the load reads this copy."""
+    staged_path = f"{run}/batch"
+    batch.select(*spec.schema.names).withColumn("_null_key", _null_key(spec.keys)) \
+        .write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    loadable = staged.where(~F.col("_null_key")).drop("_null_key")
+    rejected = staged.where(F.col("_null_key")).drop("_null_key") \
+        .withColumn("ds_reason", F.lit("null key"))
+    return loadable, rejected
 
 
 # -- tenant tables ------------------------------------------------------------------
@@ -133,34 +150,36 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
 
     'replace' tenants with batch rows end with exactly those rows, 'merge'
     tenants are merged by ``spec.merge``, tenants without batch rows are left
-    alone (an empty extract never clears a tenant). Returns the audit rows.
+    alone (an empty extract never clears a tenant). Returns this load's
+    per-tenant audit, which is also appended to the warehouse's audit table.
     """
     path = table_path(warehouse, spec.name)
     exists = table_exists(spark, path)
-    target = read_table(spark, warehouse, spec)
-    batch, rejected = null_key_split(batch.select(*spec.schema.names), spec.keys)
+    run = new_run_dir(spark, f"load-{spec.name}")
+    batch, rejected = stage_batch(spark, batch, spec, run)
     quarantine(spark, warehouse, spec.name, rejected)
+    target = read_table(spark, warehouse, spec)
     modes = registry.select(F.col("tenant_id").alias("cd_empresa"), "ds_mode")
 
-    # The audit reads the table as it is before the load; materialise it first.
-    audit = (load_counts(target, batch, modes, spec.keys)
-             .select(F.lit(spec.name).alias("ds_table"),
-                     F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*"))
-    audit_path = table_path(warehouse, f"load_audit/{spec.name}")
-    run_audit = new_run_dir(spark, f"audit-{spec.name}")
-    audit.to(AUDIT_SCHEMA).write.mode("overwrite").parquet(run_audit)
-    audit = spark.read.schema(AUDIT_SCHEMA).parquet(run_audit)
-    audit.write.mode("append").parquet(audit_path)
+    # The audit describes the table as it is before the load, so it is
+    # written before anything is replaced.
+    run_id = run.rsplit("/", 1)[-1]
+    audit_path = table_path(warehouse, f"load_audit/{spec.name}/run={run_id}")
+    (load_counts(target, batch, modes, spec.keys)
+     .select(F.lit(spec.name).alias("ds_table"),
+             F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*")
+     .to(AUDIT_SCHEMA).write.parquet(audit_path))
 
     if exists:
         result = _apply_modes(target, batch, modes, spec)
         changed = batch.select("cd_empresa").distinct()
         result = result.join(changed, "cd_empresa", "left_semi")
+        write_tenant_partitions(spark, result.select(*spec.schema.names), path, f"{run}/result")
     else:
-        result = spec.merge(target, batch)
-    staging = new_run_dir(spark, f"staging-{spec.name}")
-    write_tenant_partitions(spark, result.select(*spec.schema.names), path, staging)
-    return audit
+        # Nothing to merge with and nothing read from the target: write directly.
+        (spec.merge(target, batch).select(*spec.schema.names).write
+         .partitionBy("cd_empresa").parquet(path))
+    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
 
 
 def _apply_modes(target: DataFrame, batch: DataFrame, modes: DataFrame,
@@ -236,7 +255,7 @@ def patients_refresh(spark: SparkSession, source_dir: str, warehouse: str | None
 
 def upsert_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame) -> None:
     """Merge ``batch`` into a keyed table; the table is never cleared."""
-    batch, rejected = null_key_split(batch.select(*spec.schema.names), spec.keys)
+    batch, rejected = stage_batch(spark, batch, spec, new_run_dir(spark, f"load-{spec.name}"))
     quarantine(spark, warehouse, spec.name, rejected)
     path = table_path(warehouse, spec.name)
     if table_exists(spark, path):

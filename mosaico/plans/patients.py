@@ -29,7 +29,7 @@ def patient_tenants(src: Sources, dims: Dimensions, where: Column | None = None)
 
 
 def patients_batch(src: Sources, dims: Dimensions, where: Column | None = None) -> DataFrame:
-    p = src.patients.dropDuplicates(["ds_source", "cd_paciente"])
+    p = src.patients.distinct()
     j = p.join(patient_tenants(src, dims, where), ["ds_source", "cd_paciente"])
     return (j.withColumn("ds_civil", decode_with_default("ds_civil", MARITAL_STATUS,
                                                           MARITAL_DEFAULT))

@@ -3,8 +3,8 @@
 Plan shape: the room -> site -> tenant chain, the performer and the labels are
 small dimensions joined map-side (broadcast behind a measured size bound);
 the patient check is a semi join against the patients extract; copies of a
-visit collapse in one key aggregate on the output key, which also leaves the
-table hash-partitioned by ``(cd_empresa, cd_atendimento)`` for the load merge.
+visit are identical rows and collapse in one hash aggregate, combined
+map-side before its shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mosaico.functions.columns import decode_codes, legacy_timestamp_text, timestamp_text
 from mosaico.functions.labels import VISIT_STATUS
 from mosaico.operators.dims import Dimensions
-from mosaico.schemas import MILESTONES, VISITS_KEY, VISITS_OUT
+from mosaico.schemas import MILESTONES, VISITS_OUT
 from mosaico.sources.tables import Sources
 
 MILESTONE_NAMES = ("entrada", "senha", "ficha", "entrada_preparo", "saida_preparo",
@@ -52,14 +52,16 @@ def visit_rows(src: Sources, dims: Dimensions, where: Column | None = None) -> D
 
 def visits_batch(src: Sources, dims: Dimensions, where: Column | None = None) -> DataFrame:
     """One row per ``(cd_empresa, cd_atendimento)`` in warehouse column order."""
-    return visit_rows(src, dims, where).dropDuplicates(list(VISITS_KEY)).select(*VISITS_OUT.names)
+    # Copies of a visit are identical rows, so one hash aggregate over the
+    # whole row (combined map-side) collapses them.
+    return visit_rows(src, dims, where).distinct().select(*VISITS_OUT.names)
 
 
 def visits_legacy_booking_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking time as the old warehouse rendered it (12-hour clock, month in
     the minutes place), for matching rows loaded by the old system."""
     src = Sources(spark, source_dir)
-    rows = visit_rows(src, Dimensions(src)).dropDuplicates(list(VISITS_KEY))
+    rows = visit_rows(src, Dimensions(src)).distinct()
     return rows.select("cd_empresa", "cd_atendimento",
                        legacy_timestamp_text("_agendamento").alias("dt_agendamento_legacy"))
 
