@@ -105,13 +105,13 @@ def replace_tenants(target: DataFrame, batch: DataFrame, tenant_col: str,
     A listed tenant without batch rows is emptied only when ``allow_empty``.
     """
     named = tenants.select(tenant_col).distinct()
-    b = batch.join(F.broadcast(named), tenant_col, "left_semi")
+    b = batch.join(named, tenant_col, "left_semi")
     if allow_empty:
         cleared = named
     else:
         cleared = b.select(tenant_col).distinct()
     kept = target.join(cleared, tenant_col, "left_anti")
-    return kept.unionByName(b.select(*target.columns))
+    return kept.unionByName(b.select(*target.columns)).select(*target.columns)
 
 
 def apply_tenant_modes(target: DataFrame, batch: DataFrame, registry: DataFrame,
@@ -123,7 +123,7 @@ def apply_tenant_modes(target: DataFrame, batch: DataFrame, registry: DataFrame,
     rows ends with exactly those rows; a ``merge`` tenant keeps its rows and is
     upserted on ``update_cols``; tenants without batch rows are untouched.
     """
-    modes = F.broadcast(registry.select(tenant_col, "ds_mode"))
+    modes = registry.select(tenant_col, "ds_mode")
     b = batch.join(modes, tenant_col, "left")
     b_replace = b.where(F.col("ds_mode") == "replace").drop("ds_mode")
     b_merge = b.where(F.coalesce(F.col("ds_mode"), F.lit("merge")) != "replace").drop("ds_mode")
@@ -132,7 +132,8 @@ def apply_tenant_modes(target: DataFrame, batch: DataFrame, registry: DataFrame,
     untouched = target.join(replaced.unionByName(merging), tenant_col, "left_anti")
     t_merge = target.join(merging, tenant_col, "left_semi")
     merged = upsert_columns(t_merge, b_merge.select(*target.columns), keys, update_cols)
-    return untouched.unionByName(b_replace.select(*target.columns)).unionByName(merged)
+    return (untouched.unionByName(b_replace.select(*target.columns)).unionByName(merged)
+            .select(*target.columns))
 
 
 def changed_tenants(batch: DataFrame, tenant_col: str = "cd_empresa") -> DataFrame:
@@ -154,7 +155,7 @@ def load_counts(target: DataFrame, batch: DataFrame, registry: DataFrame,
         F.count(F.when(F.col("_t").isNotNull() & F.col("_b").isNotNull(), 1)).alias("n_matched"),
         F.count(F.when(F.col("_b").isNull(), 1)).alias("n_t_only"),
     )
-    reg = F.broadcast(registry.select(tenant_col, "ds_mode"))
+    reg = registry.select(tenant_col, "ds_mode")
     replace_with_batch = (F.col("ds_mode") == "replace") & (F.col("n_batch") > 0)
     n_removed = F.when(replace_with_batch, F.col("n_t_only")).otherwise(F.lit(0)).cast("bigint")
     return (per.join(reg, tenant_col, "left")

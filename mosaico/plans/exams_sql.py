@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the exams queries return."""
 
-from mosaico.plans.visits_sql import ROOM_TENANTS
+from mosaico.plans.patients_sql import PATIENTS_REFRESH
+from mosaico.plans.visits_sql import ROOM_TENANTS, VISITS_REFRESH
 
 # Exams that load, before one stock row is chosen.
 _EXAM_BASE = f"""
@@ -97,3 +98,16 @@ LEFT JOIN codes m ON m.ds_source = s.ds_source AND m.ds_kind = 'material'
   AND m.cd_code = s.cd_material
 GROUP BY s.ds_source, s.cd_material
 """
+
+EXTRACT_COUNTS = """
+WITH v AS (SELECT cd_empresa, count(*) AS n FROM ({visits}) GROUP BY ALL),
+e AS (SELECT cd_empresa, count(*) AS n FROM ({exams}) GROUP BY ALL),
+p AS (SELECT cd_empresa, count(*) AS n FROM ({patients}) GROUP BY ALL)
+SELECT 'visits' AS ds_pipeline, t.tenant_id AS cd_empresa, coalesce(v.n, 0) AS n_rows
+FROM tenants t LEFT JOIN v ON v.cd_empresa = t.tenant_id
+UNION ALL
+SELECT 'exams', t.tenant_id, coalesce(e.n, 0) FROM tenants t LEFT JOIN e ON e.cd_empresa = t.tenant_id
+UNION ALL
+SELECT 'patients', t.tenant_id, coalesce(p.n, 0) FROM tenants t
+LEFT JOIN p ON p.cd_empresa = t.tenant_id
+""".format(visits=VISITS_REFRESH, exams=EXAMS_REFRESH, patients=PATIENTS_REFRESH)

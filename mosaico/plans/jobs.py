@@ -187,7 +187,7 @@ def _apply_modes(target: DataFrame, batch: DataFrame, modes: DataFrame,
     if spec.update_cols:
         return apply_tenant_modes(target, batch, modes, spec.keys, spec.update_cols)
     # Insert-ignore tables: merge tenants keep existing rows, replace tenants reload.
-    b = batch.join(F.broadcast(modes), "cd_empresa", "left")
+    b = batch.join(modes, "cd_empresa", "left")
     b_replace = b.where(F.col("ds_mode") == "replace").drop("ds_mode")
     b_merge = b.where(F.coalesce(F.col("ds_mode"), F.lit("merge")) != "replace").drop("ds_mode")
     touched = b.select("cd_empresa").distinct()
@@ -195,8 +195,8 @@ def _apply_modes(target: DataFrame, batch: DataFrame, modes: DataFrame,
     untouched = target.join(touched, "cd_empresa", "left_anti")
     merged = spec.merge(target.join(merging, "cd_empresa", "left_semi"),
                         b_merge.select(*target.columns))
-    return untouched.unionByName(spec.merge(target.limit(0), b_replace.select(*target.columns))) \
-        .unionByName(merged)
+    return (untouched.unionByName(spec.merge(target.limit(0), b_replace.select(*target.columns)))
+            .unionByName(merged).select(*target.columns))
 
 
 def replace_tenant_rows(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
@@ -208,7 +208,7 @@ def replace_tenant_rows(spark: SparkSession, warehouse: str, spec: TableSpec, ba
     target = read_table(spark, warehouse, spec)
     result = replace_tenants(target, batch.select(*spec.schema.names), "cd_empresa", named,
                              allow_empty)
-    result = result.join(F.broadcast(named), "cd_empresa", "left_semi")
+    result = result.join(named, "cd_empresa", "left_semi")
     with_rows = {r[0] for r in batch.select("cd_empresa").distinct().collect()}
     emptied = [t for t in tenants if t not in with_rows] if allow_empty else []
     staging = new_run_dir(spark, f"staging-{spec.name}")
