@@ -2,7 +2,7 @@
 
 The three dimension tables are small reference tables (a few thousand rows),
 but nothing in the plan takes that for granted: their row counts are measured
-once, in a single job, and a dimension is hinted for broadcast only when it is
+once per session (one small job), and a dimension is hinted for broadcast only when it is
 under ``max_broadcast_rows``. Beyond that bound the joins stay ordinary
 shuffled joins and AQE decides from the measured shuffle sizes.
 """
@@ -16,6 +16,11 @@ from mosaico.sources.tables import Sources
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+# Measured row counts of dimension tables, by the files they were read from.
+# A count only steers the broadcast decision, never a result, so reusing it
+# within a session is safe even if a table were replaced in place.
+_MEASURED: dict[tuple[str, ...], int] = {}
+
 
 class Dimensions:
     def __init__(self, src: Sources, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
@@ -26,10 +31,18 @@ class Dimensions:
     # -- size check ---------------------------------------------------------
     def _row_counts(self) -> dict[str, int]:
         if self._counts is None:
-            parts = [self.src.table(n).groupBy().count().select(F.lit(n).alias("t"), "count")
-                     for n in ("codes", "physicians", "tenants")]
-            rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
-            self._counts = {r["t"]: r["count"] for r in rows}
+            names = ("codes", "physicians", "tenants")
+            files = {n: tuple(sorted(self.src.table(n).inputFiles())) for n in names}
+            todo = [n for n in names if files[n] not in _MEASURED]
+            if todo:
+                parts = [self.src.table(n).groupBy().count().select(F.lit(n).alias("t"), "count")
+                         for n in todo]
+                union = parts[0]
+                for p in parts[1:]:
+                    union = union.unionByName(p)
+                for r in union.collect():
+                    _MEASURED[files[r["t"]]] = r["count"]
+            self._counts = {n: _MEASURED[files[n]] for n in names}
         return self._counts
 
     def small(self, df: DataFrame, table: str) -> DataFrame:

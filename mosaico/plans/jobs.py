@@ -112,6 +112,8 @@ def _write_whole(spark: SparkSession, df: DataFrame, warehouse: str, spec: Table
 
 def quarantine(spark: SparkSession, warehouse: str, table: str, rejects: DataFrame) -> None:
     """Append rejected rows, with their reason, to the table's quarantine."""
+    if rejects.isEmpty():
+        return
     rejects.withColumn("dt_load", F.localtimestamp().cast("timestamp_ntz")).write.mode(
         "append").parquet(table_path(warehouse, f"quarantine/{table}"))
 
@@ -343,8 +345,9 @@ def ticket_fields_refresh(spark: SparkSession, source_dir: str, warehouse: str |
 
 def _quarantined(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     warehouse = _fresh_warehouse(spark)
-    quarantine(spark, warehouse, name, rows)
-    return spark.read.parquet(table_path(warehouse, f"quarantine/{name}")).select(*rows.columns)
+    path = table_path(warehouse, f"quarantine/{name}")
+    rows.withColumn("dt_load", F.localtimestamp().cast("timestamp_ntz")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def visits_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ protocol, so each page is landed once per run.
 
 Besides ``http(s)://`` feeds, a ``file://`` base replays a saved feed: a
 folder of page bodies written as text partitioned by page
-(``page={k}/part-*``), as ``save_feed`` writes it.
+(``page={k}/part-*``), as ``save_feed`` writes it; a page that was never
+saved reads as an empty page, as the live feed answers past its end.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def _source_class():
             import glob
             parts = sorted(glob.glob(f"{base[len('file://'):].rstrip('/')}/page={page}/part-*"))
             if not parts:
-                raise FileNotFoundError(f"page {page} is not in the saved feed {base}")
+                # Like the live feed past its last page: no items.
+                return '{"data": []}'
+
             with open(parts[0], encoding="utf-8") as f:
                 return f.read().rstrip("\n")
         import urllib.request
