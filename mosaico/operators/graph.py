@@ -20,11 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mosaico.operators.skew import DEFAULT_THRESHOLD, hot_keys, salted_join
+
 MAX_ROUNDS = 64
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS,
+                         hot_threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` holds the node columns ``node_cols`` (one row per node);
@@ -37,11 +40,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str
     links = edges.select(me.alias("node"), "link").distinct()
     links = links.checkpoint()
     labels = labels.checkpoint()
+    # Links shared by very many records are spread over several tasks when
+    # their label is sent back to the records (see operators.skew).
+    hot = hot_keys(links, ["link"], hot_threshold).checkpoint()
     for _ in range(max_rounds):
         key_label = (links.join(labels, "node").groupBy("link")
                      .agg(F.min("label").alias("klabel")))
-        via_keys = (links.join(key_label, "link").groupBy("node")
-                    .agg(F.min("klabel").alias("m")))
+        via_keys = (salted_join(links, key_label, ["link"], "inner", hot=hot)
+                    .groupBy("node").agg(F.min("klabel").alias("m")))
         step = (labels.join(via_keys, "node", "left")
                 .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
         # Pointer jumping: adopt the label of your label.

@@ -11,8 +11,9 @@ nested loop) and reduce right after the join:
 * ``first_event_after`` depends on each fact's own request time, so the
   filtered log is joined to the facts on the equality key and the time
   condition is a post-join filter; the per-fact ``min`` is combined map-side.
-  A hot key lands in one shuffle partition of the join; AQE's skew handling
-  splits that partition of the log side (the fact side holds one row per key).
+  The fact side holds one row per key, so a hot key is split with a salted
+  join (``operators.skew``): its log rows spread over many tasks and its one
+  fact row is repeated for each.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mosaico.operators.skew import DEFAULT_THRESHOLD, salted_join
+
 
 def first_event(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str, str]],
                 where: Column, ts: str, result: str, count_as: str | None = None) -> DataFrame:
@@ -43,7 +46,7 @@ def first_event(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str, str]
 
 def first_event_after(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str, str]],
                       where: Column, after: str, rank_by: str, ts: str,
-                      result: str) -> DataFrame:
+                      result: str, hot_threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``result``: among log rows matching ``where`` with the fact's key and
     ``ts`` strictly after the fact's ``after`` time, the ``ts`` of the row with
     the smallest ``rank_by`` (binary order; ties go to the earliest ``ts``).
@@ -56,7 +59,7 @@ def first_event_after(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str
     hits = log.where(where & F.col(rank_by).isNotNull()).select(
         *[F.col(lk).alias(fk) for fk, lk in keys], F.col(rank_by).alias("_rank"),
         F.col(ts).alias("_ts"))
-    best = (hits.join(requests, fact_keys)
+    best = (salted_join(hits, requests, fact_keys, "inner", threshold=hot_threshold)
             .where(F.col("_ts") > F.col(after))
             .groupBy(*fact_keys)
             .agg(F.min(F.struct("_rank", "_ts")).alias("_best"))

@@ -74,3 +74,42 @@ def test_connected_components_matches_union_find(spark):
     got = {(r.s, r.id): (r.label.s, r.label.id)
            for r in connected_components(nd, ed, ["s", "id"]).collect()}
     assert got == _union_find(nodes, links)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from mosaico.operators.skew import salted_join
+    rnd = random.Random(5)
+    many = spark.createDataFrame(
+        [(rnd.choice(["hot"] * 8 + ["a", "b", "c"]), i, rnd.randint(0, 9)) for i in range(300)],
+        "k string, i bigint, v int")
+    one = spark.createDataFrame([("hot", "H"), ("a", "A"), ("zz", "Z")], "k string, label string")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, many.join(one, "k", how).collect()), key=repr)
+        salted = sorted(map(tuple, salted_join(many, one, ["k"], how, threshold=20, salts=7)
+                            .select("k", "i", "v", "label").collect()), key=repr)
+        assert salted == plain
+
+
+def test_components_with_salted_hot_link(spark):
+    nodes = [("A", i) for i in range(60)]
+    links = [(n, "hot") for n in nodes[:50]] + [(nodes[55], "x"), (nodes[56], "x")]
+    nd = spark.createDataFrame(nodes, "s string, id bigint")
+    ed = spark.createDataFrame([(s, i, link) for (s, i), link in links],
+                               "s string, id bigint, link string")
+    got = {(r.s, r.id): (r.label.s, r.label.id)
+           for r in connected_components(nd, ed, ["s", "id"], hot_threshold=10).collect()}
+    assert got == _union_find(nodes, links)
+
+
+def test_first_signature_same_with_salted_hot_keys(spark):
+    from conftest import data_dir
+    from mosaico.operators.lookups import first_event_after
+    from mosaico.plans.teleradiology import exam_requests, signature_where
+    from mosaico.sources.tables import Sources
+    src = Sources(spark, data_dir("sf0.01"))
+    req = exam_requests(src)
+    keys = [("ds_source", "ds_source"), ("cd_exame", "cd_key")]
+    args = (req, src.audit_log, keys, signature_where(), "dt_pedido", "ds_after", "dt_log", "r")
+    plain = sorted(map(tuple, first_event_after(*args).collect()), key=repr)
+    salted = sorted(map(tuple, first_event_after(*args, hot_threshold=50).collect()), key=repr)
+    assert salted == plain
