@@ -29,7 +29,9 @@ def patient_tenants(src: Sources, dims: Dimensions, where: Column | None = None)
 
 
 def patients_batch(src: Sources, dims: Dimensions, where: Column | None = None) -> DataFrame:
-    p = src.patients.distinct()
+    # Partition by the record key once: the copy-collapsing aggregate and the
+    # join with the (patient, tenant) pairs both reuse that partitioning.
+    p = src.patients.repartition("ds_source", "cd_paciente").distinct()
     j = p.join(patient_tenants(src, dims, where), ["ds_source", "cd_paciente"])
     return (j.withColumn("ds_civil", decode_with_default("ds_civil", MARITAL_STATUS,
                                                           MARITAL_DEFAULT))
