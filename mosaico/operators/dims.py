@@ -87,10 +87,11 @@ class Dimensions:
         """Rooms whose site exists: ``(ds_source, cd_sala, ds_sala, cd_site, ds_site)``."""
         rooms = self.codes("sala", "cd_sala", source)
         sites = self.codes("empresa", "cd_site", source)
-        return (rooms.join(sites, (rooms.ds_source == sites.ds_source)
-                           & (rooms.cd_sala_parent == sites.cd_site))
-                .select(rooms.ds_source, "cd_sala", F.col("cd_sala_label").alias("ds_sala"),
-                        "cd_site", F.col("cd_site_label").alias("ds_site")))
+        joined = (rooms.join(sites, (rooms.ds_source == sites.ds_source)
+                             & (rooms.cd_sala_parent == sites.cd_site))
+                  .select(rooms.ds_source, "cd_sala", F.col("cd_sala_label").alias("ds_sala"),
+                          "cd_site", F.col("cd_site_label").alias("ds_site")))
+        return self.small(joined, "codes")
 
     def room_tenants(self, source: str | None = None) -> DataFrame:
         """Rooms that belong to a registered tenant:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mosaico.operators.skew import DEFAULT_THRESHOLD, salted_join
+from mosaico.session import shared_root
 
 
 def first_event(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str, str]],
@@ -52,8 +53,12 @@ def first_event_after(facts: DataFrame, log: DataFrame, keys: Sequence[tuple[str
     the smallest ``rank_by`` (binary order; ties go to the earliest ``ts``).
     NULL when there is none, including when ``after`` is NULL.
 
-    ``facts`` must hold one row per key.
+    ``facts`` must hold one row per key. They are read twice (as the request
+    side of the join and as the rows the result is attached to), so they are
+    checkpointed to the shared folder first: computed once, lineage cut.
     """
+    shared_root(facts.sparkSession)
+    facts = facts.checkpoint()
     fact_keys = [fk for fk, _ in keys]
     requests = facts.select(*fact_keys, after).where(F.col(after).isNotNull())
     hits = log.where(where & F.col(rank_by).isNotNull()).select(
