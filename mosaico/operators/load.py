@@ -136,10 +136,6 @@ def apply_tenant_modes(target: DataFrame, batch: DataFrame, registry: DataFrame,
             .select(*target.columns))
 
 
-def changed_tenants(batch: DataFrame, tenant_col: str = "cd_empresa") -> DataFrame:
-    return batch.select(tenant_col).distinct()
-
-
 def load_counts(target: DataFrame, batch: DataFrame, registry: DataFrame,
                 keys: Sequence[str], tenant_col: str = "cd_empresa") -> DataFrame:
     """Per-tenant audit of applying ``batch`` by mode: rows before, in the batch,

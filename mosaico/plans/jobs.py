@@ -124,12 +124,6 @@ def _null_key(keys: Sequence[str]):
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def null_key_split(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(loadable rows, rows with a NULL key part and a reason)."""
-    flag = _null_key(keys)
-    return batch.where(~flag), batch.where(flag).withColumn("ds_reason", F.lit("null key"))
-
-
 def stage_batch(spark: SparkSession, batch: DataFrame, spec: TableSpec, run: str
                 ) -> tuple[DataFrame, DataFrame]:
     """Compute the batch once into the run folder and split it into loadable

@@ -55,6 +55,19 @@ def visit_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.withColumn("share", share_of("n_visits", "cd_empresa"))
 
 
+def visit_booking_lead_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenant and visit month: visits, visits with a booking time, and the
+    average, smallest and largest number of days from booking to visit."""
+    v = _visits(spark, source_dir)
+    lead = F.datediff("dt_data", F.substring("dt_agendamento", 1, 10).try_cast("date"))
+    return (v.withColumn("month", month_text("dt_data")).withColumn("lead", lead)
+            .groupBy("cd_empresa", "month")
+            .agg(F.count("*").alias("n_visits"), F.count("lead").alias("n_booked"),
+                 F.avg("lead").alias("avg_lead_days"),
+                 F.min("lead").cast("int").alias("min_lead_days"),
+                 F.max("lead").cast("int").alias("max_lead_days")))
+
+
 def room_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits per tenant, room and hour of the request."""
     src = Sources(spark, source_dir)
@@ -62,10 +75,10 @@ def room_hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
     v = (src.visits.select("ds_source", "cd_atendimento", "cd_sala", "dt_hora")
          .dropDuplicates(["ds_source", "cd_atendimento"])
          .join(rooms, ["ds_source", "cd_sala"]))
-    return (v.groupBy(F.col("cd_empresa").cast("int").alias("cd_empresa"), "cd_sala",
+    # A tenant lives in one source, so (tenant, room) names one room label.
+    return (v.groupBy(F.col("cd_empresa").cast("int").alias("cd_empresa"), "cd_sala", "ds_sala",
                       F.floor(F.col("dt_hora") / 3600).cast("int").alias("hour"))
-            .agg(F.first("ds_sala").alias("ds_sala"), F.count("*").alias("n_visits"))
-            .select("cd_empresa", "cd_sala", "ds_sala", "hour", "n_visits"))
+            .agg(F.count("*").alias("n_visits")))
 
 
 def patient_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:

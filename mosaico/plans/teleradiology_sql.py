@@ -90,6 +90,13 @@ SELECT cd_empresa, strftime(data, '%Y-%m') AS month, count(*) AS n_exams,
 FROM t GROUP BY ALL
 """
 
+MODALITY_TURNAROUND = f"""
+WITH t AS ({TELERADIOLOGY_REFRESH})
+SELECT cd_empresa, modalidade, count(*) AS n_exams, count({_MINUTES}) AS n_signed,
+  avg({_MINUTES}) AS avg_minutes, max({_MINUTES}) AS max_minutes
+FROM t GROUP BY ALL
+"""
+
 PHYSICIAN_WORKLOAD = f"""
 WITH t AS ({TELERADIOLOGY_REFRESH})
 SELECT medico_executante, crm_medico_executante, crm_uf_med_executante,

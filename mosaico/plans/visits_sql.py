@@ -138,3 +138,13 @@ WITH v AS ({VISITS_REFRESH})
 SELECT cd_empresa, count(*) AS n_visits, count(DISTINCT cd_paciente) AS n_patients
 FROM v GROUP BY ALL
 """
+
+VISIT_BOOKING_LEAD_DAYS = f"""
+WITH v AS ({VISITS_REFRESH}),
+x AS (SELECT *, date_diff('day', TRY_CAST(substr(dt_agendamento, 1, 10) AS DATE), dt_data) AS lead
+      FROM v)
+SELECT cd_empresa, strftime(dt_data, '%Y-%m') AS month, count(*) AS n_visits,
+  count(lead) AS n_booked, avg(lead) AS avg_lead_days, CAST(min(lead) AS INTEGER) AS min_lead_days,
+  CAST(max(lead) AS INTEGER) AS max_lead_days
+FROM x GROUP BY ALL
+"""

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from mosaico.functions.columns import (combine_date_time, concat_strict, cpf_digits,
                                        decode_codes, decode_with_default,

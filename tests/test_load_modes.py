@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from mosaico.operators.load import (apply_tenant_modes, first_per_key, insert_ignore,
                                     load_counts, replace_table, replace_tenants,
