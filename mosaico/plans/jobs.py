@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mosaico.operators.dims import Dimensions
-from mosaico.operators.load import (apply_tenant_modes, insert_ignore, load_counts,
-                                    replace_tenants, upsert_all_except, upsert_columns,
-                                    write_tenant_partitions)
+from mosaico.operators.load import (apply_tenant_modes, first_per_key, insert_ignore,
+                                    load_counts, replace_tenants, upsert_all_except,
+                                    upsert_columns, write_tenant_partitions)
 from mosaico.plans import exams as exams_plan
 from mosaico.plans import ledger as ledger_plan
 from mosaico.plans import patients as patients_plan
@@ -55,6 +55,9 @@ class TableSpec:
     merge: Callable[[DataFrame, DataFrame], DataFrame]
     tenant_col: str | None = "cd_empresa"
     update_cols: tuple[str, ...] = field(default=())
+    # Insert-only tables never change an existing row: loads append new keys.
+    insert_only: bool = False
+    order: tuple[str, ...] = field(default=())
 
 
 def _upsert(keys, cols):
@@ -64,7 +67,8 @@ def _upsert(keys, cols):
 VISITS = TableSpec("atendimentos", VISITS_OUT, VISITS_KEY, _upsert(VISITS_KEY, ["cd_paciente"]),
                    update_cols=("cd_paciente",))
 EXAMS = TableSpec("exames", EXAMS_OUT, EXAMS_KEY,
-                  lambda t, b: insert_ignore(t, b, EXAMS_KEY, ["ds_material", "ds_lote"]))
+                  lambda t, b: insert_ignore(t, b, EXAMS_KEY, ["ds_material", "ds_lote"]),
+                  insert_only=True, order=("ds_material", "ds_lote"))
 PATIENTS = TableSpec("pacientes", PATIENTS_OUT, PATIENTS_KEY,
                      _upsert(PATIENTS_KEY, ["ds_paciente"]), update_cols=("ds_paciente",))
 TELERADIOLOGY = TableSpec("teleradiologia", TELERADIOLOGY_OUT, TELERADIOLOGY_KEY,
@@ -75,9 +79,11 @@ LEDGER = TableSpec("lancamentos", LEDGER_OUT, LEDGER_KEY,
                    update_cols=("ds_conta", "nr_realizado"))
 VACCINATIONS = TableSpec("vacina_facil", VACCINATIONS_OUT, (), lambda t, b: b, tenant_col=None)
 TICKETS = TableSpec("chamados", TICKETS_OUT, TICKETS_KEY,
-                    lambda t, b: insert_ignore(t, b, TICKETS_KEY), tenant_col=None)
+                    lambda t, b: insert_ignore(t, b, TICKETS_KEY), tenant_col=None,
+                    insert_only=True)
 TICKET_FIELDS = TableSpec("chamados_campos", TICKET_FIELDS_OUT, TICKET_FIELDS_KEY,
-                          lambda t, b: insert_ignore(t, b, TICKET_FIELDS_KEY), tenant_col=None)
+                          lambda t, b: insert_ignore(t, b, TICKET_FIELDS_KEY), tenant_col=None,
+                          insert_only=True)
 
 
 # -- table access ----------------------------------------------------------------
@@ -166,7 +172,9 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
              F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*")
      .to(AUDIT_SCHEMA).write.parquet(audit_path))
 
-    if exists:
+    if exists and spec.insert_only:
+        _insert_by_mode(spark, path, target, batch, modes, spec, run)
+    elif exists:
         result = _apply_modes(target, batch, modes, spec)
         changed = batch.select("cd_empresa").distinct()
         result = result.join(changed, "cd_empresa", "left_semi")
@@ -178,6 +186,35 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
 
 
+def new_keys(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Batch rows whose key is not in the table yet, first per key by the
+    table's order: what an insert-only load appends."""
+    fresh = first_per_key(batch, spec.keys, list(spec.order))
+    return fresh.join(target.select(*spec.keys), list(spec.keys), "left_anti") \
+        .select(*spec.schema.names)
+
+
+def _insert_by_mode(spark: SparkSession, path: str, target: DataFrame, batch: DataFrame,
+                    modes: DataFrame, spec: TableSpec, run: str) -> None:
+    """Insert-only tenant table: 'replace' tenants with batch rows are rewritten
+    from the batch; other tenants get their new keys appended, so a load costs
+    the size of the batch, not of the table."""
+    b = batch.join(modes, "cd_empresa", "left")
+    replace = b.where(F.col("ds_mode") == "replace").drop("ds_mode")
+    merge = b.where(F.coalesce(F.col("ds_mode"), F.lit("merge")) != "replace").drop("ds_mode")
+    # Both results are staged before the table changes.
+    appended = f"{run}/appended"
+    new_keys(target.join(merge.select("cd_empresa").distinct(), "cd_empresa", "left_semi"),
+             merge, spec).write.parquet(appended)
+    reloaded = f"{run}/reloaded"
+    first_per_key(replace.select(*spec.schema.names), spec.keys, list(spec.order)) \
+        .write.parquet(reloaded)
+    (spark.read.schema(spec.schema).parquet(reloaded).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("cd_empresa").parquet(path))
+    spark.read.schema(spec.schema).parquet(appended).write.mode("append") \
+        .partitionBy("cd_empresa").parquet(path)
+
+
 def _apply_modes(target: DataFrame, batch: DataFrame, modes: DataFrame,
                  spec: TableSpec) -> DataFrame:
     if spec.update_cols:
@@ -254,7 +291,9 @@ def upsert_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: Da
     batch, rejected = stage_batch(spark, batch, spec, new_run_dir(spark, f"load-{spec.name}"))
     quarantine(spark, warehouse, spec.name, rejected)
     path = table_path(warehouse, spec.name)
-    if table_exists(spark, path):
+    if table_exists(spark, path) and spec.insert_only:
+        new_keys(read_table(spark, warehouse, spec), batch, spec).write.mode("append").parquet(path)
+    elif table_exists(spark, path):
         _write_whole(spark, spec.merge(read_table(spark, warehouse, spec), batch), warehouse,
                      spec, staged=True)
     else:
