@@ -71,9 +71,11 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
     """``(ds_source, cd_paciente, cluster_source, cluster_id, cluster_size)`` for
     every distinct patient record."""
     nodes = patients.select("ds_source", "cd_paciente").distinct()
-    recs = patients.select(
-        "ds_source", "cd_paciente", cpf_digits("ds_cpf").alias("cpf"), "dt_nascimento",
-        normalised_name("ds_paciente").alias("nome")).distinct()
+    # Collapse copies first, so the Python name normaliser sees each record once.
+    recs = (patients.select("ds_source", "cd_paciente", "ds_cpf", "dt_nascimento", "ds_paciente")
+            .distinct()
+            .select("ds_source", "cd_paciente", cpf_digits("ds_cpf").alias("cpf"), "dt_nascimento",
+                    normalised_name("ds_paciente").alias("nome")))
     by_cpf = recs.where(F.col("cpf").isNotNull()).select(
         "ds_source", "cd_paciente", F.concat(F.lit("c:"), "cpf").alias("link"))
     by_name = recs.where(F.col("dt_nascimento").isNotNull() & (F.length("nome") > 0)).select(
