@@ -1,15 +1,10 @@
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from mosaico.session import build_session  # noqa: E402
+from mosaico.session import build_session
 
 
 def data_dir(scale: str) -> str:
@@ -19,7 +14,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="mosaico-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app="mosaico-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None) and \
             not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

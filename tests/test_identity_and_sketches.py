@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.conftest import data_dir
 from mosaico.plans import identity, reports, teleradiology
 from mosaico.functions.columns import minutes_between
 

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.conftest import data_dir
 from mosaico.operators.dims import Dimensions
 from mosaico.operators.load import apply_tenant_modes, insert_ignore, upsert_columns
 from mosaico.plans.exams import exam_rejects, exams_batch

@@ -7,8 +7,8 @@ import pkgutil
 import pytest
 
 import mosaico.plans as plans
-from compare import assert_same_rows
-from conftest import data_dir
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 
 def _reference_sql():

@@ -102,7 +102,7 @@ def test_components_with_salted_hot_link(spark):
 
 
 def test_first_signature_same_with_salted_hot_keys(spark):
-    from conftest import data_dir
+    from tests.conftest import data_dir
     from mosaico.operators.lookups import first_event_after
     from mosaico.plans.teleradiology import exam_requests, signature_where
     from mosaico.sources.tables import Sources
