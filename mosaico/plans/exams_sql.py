@@ -111,3 +111,6 @@ UNION ALL
 SELECT 'patients', t.tenant_id, coalesce(p.n, 0) FROM tenants t
 LEFT JOIN p ON p.cd_empresa = t.tenant_id
 """.format(visits=VISITS_REFRESH, exams=EXAMS_REFRESH, patients=PATIENTS_REFRESH)
+
+# Streaming the exams extracts in any split ends with exactly the batch load.
+EXAMS_STREAM_REFRESH = EXAMS_REFRESH

@@ -41,3 +41,6 @@ SELECT * FROM (
   FROM ({LEDGER_REFRESH}))
 WHERE pos BETWEEN 501 AND 1000
 """
+
+# Streaming the payments extracts in any split ends with exactly the batch load.
+LEDGER_STREAM_UPSERT = LEDGER_REFRESH

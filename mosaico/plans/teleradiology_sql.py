@@ -130,3 +130,6 @@ SELECT d.cd_empresa, d.day,
      AND t.sig = d.day) AS n_signed
 FROM days d
 """
+
+# Streaming the audit log in any split ends with exactly the batch lookup.
+EXAM_FIRST_SIGNATURE_STREAM = EXAM_FIRST_SIGNATURE

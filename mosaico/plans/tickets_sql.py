@@ -114,3 +114,6 @@ SELECT idchamado, map_from_entries(list((label, value) ORDER BY label)
   sum(n)::BIGINT AS n_fields
 FROM per_label GROUP BY idchamado HAVING count(label) > 0
 """
+
+# Streaming the landed pages in arrival order ends with exactly the batch load.
+TICKETS_STREAM_REFRESH = TICKETS_REFRESH

@@ -148,3 +148,6 @@ SELECT cd_empresa, strftime(dt_data, '%Y-%m') AS month, count(*) AS n_visits,
   CAST(max(lead) AS INTEGER) AS max_lead_days
 FROM x GROUP BY ALL
 """
+
+# Streaming the visits extracts in any split ends with exactly the batch load.
+VISITS_STREAM_REFRESH = VISITS_REFRESH

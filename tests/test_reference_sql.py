@@ -24,11 +24,10 @@ def _reference_sql():
 
 
 def _query(name):
-    for mod in pkgutil.iter_modules(plans.__path__):
-        if mod.name.endswith("_sql"):
-            continue
-        m = importlib.import_module(f"mosaico.plans.{mod.name}")
-        fn = getattr(m, name, None)
+    modules = [f"mosaico.plans.{m.name}" for m in pkgutil.iter_modules(plans.__path__)
+               if not m.name.endswith("_sql")] + ["mosaico.streaming.refresh"]
+    for module in modules:
+        fn = getattr(importlib.import_module(module), name, None)
         if callable(fn):
             return fn
     return None
