@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mosaico.operators.relational import join_null_safe
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -49,7 +51,9 @@ def prefix_aggregate(df: DataFrame, partition: Sequence[str], order: Sequence[st
               .rowsBetween(Window.unboundedPreceding, upper))
     rows = rows.withColumn("_within", agg(value).over(inside))
 
-    j = rows.join(totals, [*part, *blk], "left")
+    # NULL is a partition key like any other (a site without a label is still
+    # one site), so the block totals are matched null-safely.
+    j = join_null_safe(rows, totals, [*part, *blk])
     if how == "sum":
         combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
         combined = F.when(F.col("_before").isNull() & F.col("_within").isNull(), None) \

@@ -14,28 +14,28 @@ from mosaico.operators.scan import running_max_before, running_total
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_running_total_matches_window(spark, block):
     rnd = random.Random(7)
-    data = [(rnd.choice("ABC"), rnd.randint(0, 5), i, rnd.choice([None, rnd.randint(-9, 9)]))
-            for i in range(200)]
+    data = [(rnd.choice(["A", "B", None]), rnd.randint(0, 5), i,
+             rnd.choice([None, rnd.randint(-9, 9)])) for i in range(200)]
     df = spark.createDataFrame(data, "site string, day int, pay bigint, amount int")
     got = running_total(df, ["site"], ["day", "pay"], "amount", "bal", block_of="pay",
                         block_size=block)
     w = Window.partitionBy("site").orderBy("day", "pay").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("bal", F.sum("amount").over(w))
-    assert sorted(map(tuple, got.select(*want.columns).collect())) == \
-        sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
 
 
 @pytest.mark.parametrize("block", [1, 4, 10_000])
 def test_running_max_before_matches_window(spark, block):
     rnd = random.Random(3)
-    data = [(rnd.choice("XY"), i * 10 + rnd.randint(0, 3), rnd.randint(0, 50))
+    data = [(rnd.choice(["X", "Y", None]), i * 10 + rnd.randint(0, 3), rnd.randint(0, 50))
             for i in range(150)]
     df = spark.createDataFrame(data, "src string, log bigint, t int")
     got = running_max_before(df, ["src"], ["log"], "t", "mb", block_size=block)
     w = Window.partitionBy("src").orderBy("log").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("mb", F.max("t").over(w))
-    assert sorted(map(tuple, got.select(*want.columns).collect())) == \
-        sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
 
 
 def _union_find(nodes, links):
