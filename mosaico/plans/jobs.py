@@ -304,10 +304,13 @@ def replace_whole_table(spark: SparkSession, warehouse: str, spec: TableSpec, ba
                         allow_empty: bool = False) -> None:
     """Replace the table by ``batch``, bound by name to the table schema. An
     empty batch leaves the old table unless ``allow_empty``."""
-    batch = batch.to(spec.schema)
-    if not allow_empty and batch.isEmpty():
+    staging = new_run_dir(spark, f"staging-{spec.name}")
+    batch.to(spec.schema).write.parquet(staging)
+    staged = spark.read.schema(spec.schema).parquet(staging)
+    # The batch is computed once; the emptiness probe reads the staged copy.
+    if not allow_empty and staged.isEmpty():
         return
-    _write_whole(spark, batch, warehouse, spec, staged=False)
+    _write_whole(spark, staged, warehouse, spec, staged=False)
 
 
 def teleradiology_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
