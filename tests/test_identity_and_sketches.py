@@ -70,14 +70,25 @@ def test_identity_clusters_match_union_find(spark, scale):
     assert got == want
 
 
-def test_person_visit_summary_totals(spark):
-    d = data_dir("sf0.01")
-    s = identity.person_visit_summary(spark, d)
-    clusters = identity.patient_identity_clusters(spark, d)
-    assert s.where(F.col("n_records") > F.col("n_visits")).count() == 0
-    assert s.select("cluster_source", "cluster_id").distinct().count() == s.count()
-    assert s.join(clusters.select("cluster_source", "cluster_id").distinct(),
-                  ["cluster_source", "cluster_id"], "left_anti").count() == 0
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_person_visit_summary_matches_brute_force(spark, scale):
+    d = data_dir(scale)
+    clusters = _brute_clusters(spark.read.parquet(f"{d}/patients.parquet").collect())
+    source_of = {r.tenant_id: r.ds_source
+                 for r in spark.read.parquet(f"{d}/tenants.parquet").collect()}
+    per = defaultdict(list)
+    for v in reports._visits(spark, d).collect():
+        if v.cd_paciente is None:
+            continue
+        node = (source_of[v.cd_empresa], v.cd_paciente)
+        if node in clusters:
+            per[clusters[node][:2]].append((v.cd_empresa, node, v.dt_data))
+    want = {k: (len(vs), len({t for t, _, _ in vs}), len({n for _, n, _ in vs}),
+                min(x for _, _, x in vs), max(x for _, _, x in vs)) for k, vs in per.items()}
+    got = {(r.cluster_source, r.cluster_id): (r.n_visits, r.n_tenants, r.n_records,
+                                              r.first_visit, r.last_visit)
+           for r in identity.person_visit_summary(spark, d).collect()}
+    assert got == want
 
 
 def test_patients_distinct_approx_within_bound(spark):
