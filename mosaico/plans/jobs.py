@@ -172,12 +172,16 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
              F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*")
      .to(AUDIT_SCHEMA).write.parquet(audit_path))
 
+    if exists:
+        # Only tenants present in the batch change. Their ids are a small,
+        # bounded set; filtering the table read by them prunes every other
+        # tenant's partition at file listing, so untouched tenants are not read.
+        touched = [r[0] for r in batch.select("cd_empresa").distinct().collect()]
+        target = target.where(F.col("cd_empresa").isin(touched))
     if exists and spec.insert_only:
         _insert_by_mode(spark, path, target, batch, modes, spec, run)
     elif exists:
         result = _apply_modes(target, batch, modes, spec)
-        changed = batch.select("cd_empresa").distinct()
-        result = result.join(changed, "cd_empresa", "left_semi")
         write_tenant_partitions(spark, result.select(*spec.schema.names), path, f"{run}/result")
     else:
         # Nothing to merge with and nothing read from the target: write directly.
