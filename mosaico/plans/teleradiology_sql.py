@@ -97,6 +97,16 @@ SELECT cd_empresa, modalidade, count(*) AS n_exams, count({_MINUTES}) AS n_signe
 FROM t GROUP BY ALL
 """
 
+_DRIFT = "date_diff('microsecond', dt_hora_assinado, dt_primeira_assinatura) / 6e7"
+
+EXAM_SIGNATURE_DRIFT = f"""
+WITH t AS (SELECT *, CASE WHEN {_DRIFT} <> 0 THEN {_DRIFT} END AS drift
+           FROM ({TELERADIOLOGY_REFRESH}))
+SELECT cd_empresa, strftime(data, '%Y-%m') AS month, count(*) AS n_exams,
+  count(drift) AS n_drifted, avg(drift) AS avg_drift_minutes, max(drift) AS max_drift_minutes
+FROM t GROUP BY ALL
+"""
+
 PHYSICIAN_WORKLOAD = f"""
 WITH t AS ({TELERADIOLOGY_REFRESH})
 SELECT medico_executante, crm_medico_executante, crm_uf_med_executante,
