@@ -1,12 +1,13 @@
 """The main text of web pages, by boosted trees over the nodes of the page.
 
-Every element of a page is described by numbers: how much text its subtree
+Every block element of a page is described by numbers: how much text its subtree
 holds, how dense that is in tags and links, how deep it lies, what stands
 beside it, and what its own and its ancestors' names and attributes hint at.
 Gradient-boosted trees, trained by Spark on pages with known main text, turn
 these into the probability that the element belongs to the main text.
 
-Elements are not judged alone: an element inside a dropped one is dropped. The
+Inline elements, like bold words and links, go with the block they stand in.
+Blocks are not judged alone: one inside a dropped block is dropped. The
 choice for a whole page is the most likely one under that rule, found from the
 leaves up.
 """
@@ -74,6 +75,10 @@ class Parsed:
     nodes: list[Node] = field(default_factory=list)
     texts: list[tuple[int, str]] = field(default_factory=list)  # node, text; node -1: a block ends
 
+    def judged(self) -> list[int]:
+        """The nodes that are blocks."""
+        return [i for i, n in enumerate(self.nodes) if i and n.tag not in INLINE]
+
 
 class PageParser(HTMLParser):
     """Builds the nodes of a page and its runs of text, in page order."""
@@ -168,7 +173,7 @@ def parse(html: str | None) -> Parsed:
 
 
 def features(page: Parsed) -> list[list[float]]:
-    """One row of numbers for each node but the root."""
+    """One row of numbers for each judged node."""
     nodes, rows = page.nodes, []
     above: list[list[int]] = [nodes[0].hints]
     total = max(1, nodes[0].chars)
@@ -176,6 +181,8 @@ def features(page: Parsed) -> list[list[float]]:
         up = nodes[node.parent]
         inherited = above[node.parent]
         above.append([a | b for a, b in zip(inherited, node.hints)])
+        if node.tag in INLINE:
+            continue
         chars = max(1, node.chars)
         rows.append([
             node.chars, node.words, node.chars / total, node.chars / max(1, up.chars),
@@ -223,7 +230,7 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
         for batch in batches:
             for seed in batch["id"]:
                 page = parse(Page(int(seed)).html())
-                yield pd.DataFrame({"row": features(page), "label": [float(n.main) for n in page.nodes[1:]]})
+                yield pd.DataFrame({"row": features(page), "label": [float(page.nodes[i].main) for i in page.judged()]})
 
     rows = spark.range(0, pages, 1, 4).mapInPandas(describe, "row array<double>, label double")
     rows = cut_lineage(rows.select(array_to_vector("row").alias("features"), "label"))
@@ -233,12 +240,12 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
 def main_text(page: Parsed, log_odds: np.ndarray) -> str:
     """The text of the nodes kept by the most likely consistent choice."""
     nodes = page.nodes
-    keep = np.concatenate(([0.0], -np.logaddexp(0, -log_odds)))  # log of the probabilities
-    drop = np.concatenate(([0.0], -np.logaddexp(0, log_odds)))
-    keep, drop = keep.tolist(), drop.tolist()
+    keep, drop = [0.0] * len(nodes), [0.0] * len(nodes)  # log of the probabilities
+    for i, yes, no in zip(page.judged(), -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)):
+        keep[i], drop[i] = float(yes), float(no)
     kept = [True] * len(nodes)
     for i in range(len(nodes) - 1, 0, -1):  # children before parents
-        kept[i] = keep[i] > drop[i]
+        kept[i] = keep[i] >= drop[i]
         up = nodes[i].parent
         keep[up] += max(keep[i], drop[i])
         drop[up] += drop[i]
