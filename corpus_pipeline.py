@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mosaico.llm import decontamination, line_templates, mixing, quality, simhash
-from mosaico.llm.text import read_table, written
+from mosaico.llm.text import read_table
+from mosaico.session import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

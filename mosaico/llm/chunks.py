@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mosaico.llm.text import written
+from mosaico.session import written
 
 WINDOW = 16
 MEAN_CHUNK = 32  # a power of two
