@@ -14,7 +14,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _US_PER_SECOND = 1_000_000
 
 
@@ -104,7 +104,7 @@ def cpf_digits(c: Column | str) -> Column:
     """A tax id with '.', '-' and spaces removed when that leaves exactly 11
     digits; NULL otherwise."""
     digits = F.regexp_replace(_col(c), r"[.\- ]", "")
-    return F.when(digits.rlike(r"^[0-9]{11}$"), digits)
+    return F.when(digits.rlike(r"^[0-9]{11}\z"), digits)
 
 
 def first_by(*order: Column) -> Column:

@@ -10,9 +10,10 @@ Labels are propagated by alternating minimums until nothing changes:
     record label = min(own label, labels of its keys) (map-side combined min)
 
 followed by a pointer-jumping step (a record adopts its label's label), which
-shortens long chains geometrically. Each round's labels are checkpointed to
-the shared checkpoint folder so the lineage stays one round deep and a lost
-executor only recomputes the current round.
+shortens long chains geometrically. Each round's labels are written to the
+shared folder, so the lineage stays one round deep, a lost executor only
+repeats the current round, and Spark plans each round by real sizes (estimates
+carried through a checkpoint multiply from round to round).
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mosaico.operators.skew import DEFAULT_THRESHOLD, hot_keys, salted_join
-
-MAX_ROUNDS = 64
+from mosaico.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str],
-                         max_rounds: int = MAX_ROUNDS,
                          hot_threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -38,12 +37,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str
     me = F.struct(*[F.col(c) for c in node_cols])
     labels = nodes.select(me.alias("node")).distinct().withColumn("label", F.col("node"))
     links = edges.select(me.alias("node"), "link").distinct()
-    links = links.checkpoint()
-    labels = labels.checkpoint()
+    links = written(links, "links")
+    labels = written(labels, "labels")
     # Links shared by very many records are spread over several tasks when
     # their label is sent back to the records (see operators.skew).
     hot = hot_keys(links, ["link"], hot_threshold).checkpoint()
-    for _ in range(max_rounds):
+    # Labels only ever decrease, so this ends.
+    while True:
         key_label = (links.join(labels, "node").groupBy("link")
                      .agg(F.min("label").alias("klabel")))
         via_keys = (salted_join(links, key_label, ["link"], "inner", hot=hot)
@@ -54,12 +54,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str
         hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = (step.join(hop, step.label == hop._n, "left")
                   .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = written(jumped, "labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(*[F.col(f"node.{c}").alias(c) for c in node_cols], "label")
+            return labels.select(*[F.col(f"node.{c}").alias(c) for c in node_cols], "label")

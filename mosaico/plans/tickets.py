@@ -34,11 +34,24 @@ ITEM_SCHEMA = T.StructType(
 ITEM_ORDER = ("dt_fetch", "page", "pos")
 
 
+# A JSON string, or else a number. The marks around the number become quotes.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+\-]*+)'
+_MARK = "\u0001"  # JSON text never holds it unescaped
+
+
+def numbers_as_text(body: Column) -> Column:
+    """JSON text with every number turned into a string, digit by digit as written."""
+    marked = F.regexp_replace(body, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page, dt_fetch, data)``; ``data`` is NULL when the body is not a JSON
-    object with an array ``data``."""
-    return pages.select("page", "dt_fetch",
-                        F.from_json("body", PAGE_SCHEMA).getField("data").alias("data"))
+    """``(page, dt_fetch, data)``; ``data`` is NULL when the body is not exactly
+    one JSON object with an array ``data``."""
+    body = F.col("body")
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return pages.select("page", "dt_fetch", F.when(one_value, F.from_json(
+        numbers_as_text(body), PAGE_SCHEMA).getField("data")).alias("data"))
 
 
 def _missing_key(keys: Column) -> Column:
