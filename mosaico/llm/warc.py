@@ -194,6 +194,7 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
         return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.parquet(f"{path}/{MANIFEST}").select("file")
-    return files.repartition("file").mapInPandas(
+    # A task for each file: Spark would join the few names into one partition.
+    return files.repartition(max(1, files.count())).mapInPandas(
         read, "page_id bigint, url string, record_type string, refers_to bigint, "
               "payload_digest string, payload_bytes bigint, payload binary")
