@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_sample(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit_sample(docs, labels.where(~held_out))
     return (docs.withColumn("held_out", held_out).withColumn("found", toxicity.score(F.col("text"), model))
             .select("doc_id", "held_out", "found.score",
                     (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.toxic_sentences"))

@@ -150,11 +150,16 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 15,
                          float(theta[-1]))
 
 
-def fit_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                label_col: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` rows of ``labelled``; null labels are left out."""
-    sample = sample_labelled(labelled.select(id_col, text_col, label_col), id_col, label_col, rows)
-    got = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).collect()
+    """Fit on the texts of at most ``rows`` labelled ids; null labels are left out.
+
+    The ids are chosen from the labels alone. Being so few, they are sent to the
+    texts, and no text is shuffled to find its label.
+    """
+    chosen = sample_labelled(labels.select(id_col, label_col), id_col, label_col, rows)
+    got = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+           .orderBy(F.xxhash64(id_col), id_col).select("text", F.col(label_col).alias("label")).collect())
     return fit([r["text"] for r in got], [r["label"] for r in got])
 
 
