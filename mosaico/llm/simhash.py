@@ -19,7 +19,9 @@ a few dozen keys, chosen so that two linked fingerprints always share one:
 
 Shared keys only propose a link; the bit distance decides it. Texts with the
 same fingerprint are reduced to one row before any keys are made, so a text
-copied a million times costs one row.
+copied a million times costs one row. Under each key only as many links are kept
+as it takes to hold its linked fingerprints together, so a large group of near
+copies costs about one link for each of its fingerprints and key.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from mosaico.llm.text import cut_lineage
 from mosaico.operators.graph import connected_components
 
 MAX_DISTANCE = 4  # what the Golay keys guarantee
+CROWD = 2_000  # fingerprints under one key that are compared with each other
 SEGMENT = 23
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 
@@ -131,22 +134,74 @@ def fuzzy_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
     return [k[u] for k, u in zip(every, use)]
 
 
-def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of the distinct values in column
-    ``fingerprint`` that differ in at most ``max_distance`` (up to 4) bits."""
+def spanning_links(fingerprints: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
+    """Links within ``max_distance`` bits that join what all such pairs join, at
+    most one for each fingerprint."""
+    links = []
+    left = np.unique(fingerprints)
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            close = np.bitwise_count(left.view(np.uint64) ^ at.view(np.uint64)) <= max_distance
+            links += [(int(at), int(x)) for x in left[close]]
+            reached += list(left[close])
+            left = left[~close]
+    return links
+
+
+def links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``(a, b)`` for fingerprints of any density: two of them are within
+    ``max_distance`` bits when some value lies half-way, so each is listed under
+    all values around it, and those under one value are linked to one of them."""
+    near, far = max_distance // 2, (max_distance + 1) // 2
+    changes = np.array([sum(1 << i for i in bits) for n in range(far + 1)
+                        for bits in combinations(range(64), n)], dtype=np.uint64).view(np.int64)
+
+    @F.pandas_udf("array<bigint>")
+    def around(fp: pd.Series) -> pd.Series:
+        return pd.Series([x ^ changes for x in fp.to_numpy(dtype=np.int64)])
+
+    listed = fingerprints.select("fingerprint", F.explode(around("fingerprint")).alias("value"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("value")))
+    hubs = (listed.groupBy("value")
+            .agg(F.min(F.when(distance <= near, F.col("fingerprint"))).alias("a"), F.count("*").alias("n"))
+            .where((F.col("n") > 1) & F.col("a").isNotNull()).drop("n"))
+    return (listed.join(hubs, "value").where(F.col("a") != F.col("fingerprint"))
+            .select("a", F.col("fingerprint").alias("b")).distinct())
+
+
+def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
+               crowd: int = CROWD) -> DataFrame:
+    """Links ``(a, b)`` between the distinct values in column ``fingerprint``.
+
+    Each link spans at most ``max_distance`` (up to 4) bits, and the links join
+    exactly what all such pairs would join. Their number grows with the
+    fingerprints, not with the pairs: a key gives fewer links than it has
+    fingerprints, and those under a key with more than ``crowd`` of them are
+    linked by ``links_by_midpoint`` instead.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"the keys find pairs within {MAX_DISTANCE} bits, not {max_distance}")
+        raise ValueError(f"the keys find links within {MAX_DISTANCE} bits, not {max_distance}")
 
     @F.pandas_udf("array<bigint>")
     def keys(fp: pd.Series) -> pd.Series:
         return pd.Series(fuzzy_keys(fp.to_numpy(dtype=np.int64)))
 
+    @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
+    def links(groups: pd.Series) -> pd.Series:
+        return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(g, max_distance)] for g in groups])
+
     keyed = cut_lineage(fingerprints.select(
         "fingerprint", F.explode(keys("fingerprint")).alias("key")))
-    a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return (a.join(b, (a.key == b.key) & (F.col("a") < F.col("b")) & close)
-            .select("a", "b").distinct())
+    crowded = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("n"))
+                          .where(F.col("n") > crowd).select("key"))
+    shared = (keyed.join(crowded, "key", "left_anti")
+              .groupBy("key").agg(F.collect_list("fingerprint").alias("group"))
+              .where(F.size("group") > 1))
+    linked = shared.select(F.explode(links("group")).alias("link")).select("link.a", "link.b")
+    dense = keyed.join(crowded, "key", "left_semi").select("fingerprint").distinct()
+    return linked.unionByName(links_by_midpoint(dense, max_distance)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,8 +218,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = cut_lineage(docs.select(
         F.col(id_col), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
-    pairs = cut_lineage(near_pairs(distinct, max_distance))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint"),
+    links = cut_lineage(near_links(distinct, max_distance))
+    ends = links.select(F.explode(F.array("a", "b")).alias("fingerprint"),
                         F.struct("a", "b").alias("link"))
     labels = connected_components(ends.select("fingerprint").distinct(), ends, ["fingerprint"])
     labels = labels.select("fingerprint", F.col("label.fingerprint").alias("group"))

@@ -47,6 +47,27 @@ def test_groups_match_brute_force(spark):
     assert simhash.near_duplicates(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("max_distance", [4, 3])
+@pytest.mark.parametrize("crowd", [2_000, 3])
+def test_links_join_what_all_pairs_join(spark, max_distance, crowd):
+    r = random.Random(11)
+    centres = [r.getrandbits(64) for _ in range(6)]
+    values = {c ^ sum(1 << b for b in r.sample(range(20), r.randint(0, 7))) for c in centres for _ in range(40)}
+    group = {v: v for v in values}
+    for _ in range(20):
+        for v in values:
+            group[v] = min(group[w] for w in values if (v ^ w).bit_count() <= max_distance)
+    signed = [(v - 2**64 if v >= 2**63 else v,) for v in values]
+    links = simhash.near_links(spark.createDataFrame(signed, "fingerprint long"), max_distance, crowd).collect()
+    found = {v: v for v in values}
+    pairs = [(x.a % 2**64, x.b % 2**64) for x in links]
+    assert all(0 < (a ^ b).bit_count() <= max_distance for a, b in pairs)
+    for _ in values:
+        for a, b in pairs:
+            found[a] = found[b] = min(found[a], found[b])
+    assert found == group and len(set(group.values())) > 6
+
+
 def test_a_passage_is_found_wherever_it_stands(spark):
     passage = " ".join(prose(3, 60))
     texts = [(i, " ".join(prose(200 + i, 31 * i)) + f" {passage} " + " ".join(prose(300 + i, 50)))
