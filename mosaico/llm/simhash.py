@@ -3,7 +3,7 @@
 Each text becomes a 64-bit SimHash of its word shingles. Two texts are linked
 when their fingerprints differ in at most four bits, and linked texts form
 groups. Comparing all pairs is out of the question, so every fingerprint gets
-a few dozen keys, chosen so that two linked fingerprints always share one:
+about a hundred keys, chosen so that two linked fingerprints always share one:
 
 * The binary Golay code of length 23 is perfect: every 23-bit word lies within
   three bits of exactly one codeword. Two words that differ in at most two bits
@@ -11,11 +11,18 @@ a few dozen keys, chosen so that two linked fingerprints always share one:
   within four bits of both. So the codewords within four bits (one, or six for
   words at distance three from their own) are keys that the two words share.
 * The fingerprint is read as two 23-bit segments and an 18-bit rest. With four
-  errors in all, either both segments have at most two, and the pair of
-  codeword indices is shared; or one segment has three or more, and the other
-  segment and the rest have at most one together. Then either the other segment
-  is equal and so is one half of the rest, or the rest is equal and the other
-  segments share a codeword.
+  errors in all, these cases cover every way they can fall:
+
+  - both segments have at most two and the rest at most two: the segments share
+    a codeword each, and one third of the rest is equal;
+  - the rest has three or four: one segment is equal, the other shares a codeword;
+  - one segment has three or four, the other none: that one and one half of the
+    rest are equal;
+  - one segment has three, the other one: the other shares a codeword, and the
+    rest is equal.
+
+  Every key holds 30 bits or more, so that unrelated texts seldom share one even
+  among billions.
 
 Shared keys only propose a link; the bit distance decides it. Texts with the
 same fingerprint are reduced to one row before any keys are made, so a text
@@ -118,18 +125,15 @@ def fuzzy_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
     b = (fp >> np.uint64(23) & np.uint64(0x7FFFFF)).astype(np.int64)
     rest = (fp >> np.uint64(46)).astype(np.int64)
     (ia, ua), (ib, ub) = codeword_indices(a), codeword_indices(b)
-    n = len(fp)
-    keys = [(ia[:, :, None] << 12 | ib[:, None, :]).reshape(n, 36)]
-    valid = [(ua[:, :, None] & ub[:, None, :]).reshape(n, 36)]
-    kind = 1
-    for exact, near, in_use in ((a, ia, ua), (b, ib, ub)):
-        for half in (rest & 0x1FF, rest >> 9):
-            keys.append((kind << 44 | exact << 9 | half)[:, None])
-            valid.append(np.ones((n, 1), bool))
-            kind += 1
-        keys.append(kind << 44 | near << 18 | rest[:, None])
-        valid.append(in_use)
-        kind += 1
+    both = (ia[:, :, None] << 12 | ib[:, None, :]).reshape(len(fp), 36)
+    both_in_use = (ua[:, :, None] & ub[:, None, :]).reshape(len(fp), 36)
+    always = np.ones((len(fp), 1), bool)
+    found = [(both << 6 | (rest >> shift & 0x3F)[:, None], both_in_use) for shift in (0, 6, 12)]
+    for exact, near, in_use, other, other_in_use in ((a, ia, ua, ib, ub), (b, ib, ub, ia, ua)):
+        found += [((exact << 9 | half)[:, None], always) for half in (rest & 0x1FF, rest >> 9)]
+        found += [(exact[:, None] << 12 | other, other_in_use), (near << 18 | rest[:, None], in_use)]
+    keys = [kind << 44 | k for kind, (k, _) in enumerate(found)]
+    valid = [in_use for _, in_use in found]
     every, use = np.concatenate(keys, axis=1), np.concatenate(valid, axis=1)
     return [k[u] for k, u in zip(every, use)]
 
