@@ -140,17 +140,26 @@ def fuzzy_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
 
 def spanning_links(fingerprints: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
     """Links within ``max_distance`` bits that join what all such pairs join, at
-    most one for each fingerprint."""
+    most one for each fingerprint.
+
+    This is Prim's shortest spanning tree. Short links come first, and among
+    those the one with the smallest end, so that fingerprints that meet under
+    many keys are mostly given the same links under each.
+    """
+    left = np.unique(fingerprints).view(np.uint64)
+    at, left = left[0], left[1:]
+    shortest, via = np.full(len(left), np.inf), np.zeros(len(left), np.uint64)
     links = []
-    left = np.unique(fingerprints)
     while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            close = np.bitwise_count(left.view(np.uint64) ^ at.view(np.uint64)) <= max_distance
-            links += [(int(at), int(x)) for x in left[close]]
-            reached += list(left[close])
-            left = left[~close]
+        bits = np.bitwise_count(left ^ at)
+        length = np.where(bits <= max_distance, bits + np.minimum(left, at) / 2.0**65, np.inf)
+        via = np.where(length < shortest, at, via)
+        shortest = np.minimum(length, shortest)
+        i = shortest.argmin()
+        at = left[i]
+        if shortest[i] < np.inf:
+            links.append(tuple(sorted((int(via[i].view(np.int64)), int(at.view(np.int64))))))
+        left, shortest, via = (np.delete(x, i) for x in (left, shortest, via))
     return links
 
 
@@ -172,7 +181,8 @@ def links_by_midpoint(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             .agg(F.min(F.when(distance <= near, F.col("fingerprint"))).alias("a"), F.count("*").alias("n"))
             .where((F.col("n") > 1) & F.col("a").isNotNull()).drop("n"))
     return (listed.join(hubs, "value").where(F.col("a") != F.col("fingerprint"))
-            .select("a", F.col("fingerprint").alias("b")).distinct())
+            .select(F.least("a", "fingerprint").alias("a"), F.greatest("a", "fingerprint").alias("b"))
+            .distinct())
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
