@@ -11,15 +11,14 @@ failing the fetch.
 A retried task fetches its pages again; landing goes through Spark's commit
 protocol, so each page is landed once per run.
 
-Besides ``http(s)://`` feeds, a ``file://`` base replays a saved feed: a
-folder of page bodies written as text partitioned by page
-(``page={k}/part-*``), as ``save_feed`` writes it; a page that was never
-saved reads as an empty page, as the live feed answers past its end.
+How a page is fetched is a function ``page number -> body``: ``http_pages``
+makes the usual one; another can add credentials or retries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,26 +34,21 @@ def page_count(total: int | None, page_size: int = DEFAULT_PAGE_SIZE) -> int:
     return math.ceil(total / page_size)
 
 
-def _source_class():
+def http_pages(url: str, timeout: float = 60) -> Callable[[int], str]:
+    """Fetches one page of the feed at ``url``."""
+    def fetch(page: int) -> str:
+        import urllib.request
+        sep = "&" if "?" in url else "?"
+        with urllib.request.urlopen(f"{url}{sep}page={page}", timeout=timeout) as r:
+            return r.read().decode("utf-8")
+    return fetch
+
+
+def _source_class(fetch: Callable[[int], str]):
     """The data source, built inside a function so that its classes travel to
     the Python workers by value."""
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-    def fetch(base: str, page: int, timeout: float) -> str:
-        if base.startswith("file://"):
-            import glob
-            parts = sorted(glob.glob(f"{base[len('file://'):].rstrip('/')}/page={page}/part-*"))
-            if not parts:
-                # Like the live feed past its last page: no items.
-                return '{"data": []}'
-
-            with open(parts[0], encoding="utf-8") as f:
-                return f.read().rstrip("\n")
-        import urllib.request
-        sep = "&" if "?" in base else "?"
-        with urllib.request.urlopen(f"{base}{sep}page={page}", timeout=timeout) as r:
-            return r.read().decode("utf-8")
-
     class PageRange(InputPartition):
         def __init__(self, first: int, last: int):
             super().__init__((first, last))
@@ -62,15 +56,13 @@ def _source_class():
 
     class FeedReader(DataSourceReader):
         def __init__(self, options, schema):
-            self.base = options["url"]
             self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
             self.per_part = int(options.get("pages_per_partition", DEFAULT_PAGES_PER_PARTITION))
-            self.timeout = float(options.get("timeout", 60))
 
         def partitions(self):
             import json
             import math
-            first = json.loads(fetch(self.base, 1, self.timeout))
+            first = json.loads(fetch(1))
             total = first.get("total_itens") if isinstance(first, dict) else None
             n = math.ceil(int(total) / self.page_size) if total and int(total) > 0 else 0
             return [PageRange(p, min(n, p + self.per_part - 1))
@@ -81,7 +73,7 @@ def _source_class():
             if partition is None:  # an empty feed still gets one (empty) task
                 return
             for page in range(partition.first, partition.last + 1):
-                body = fetch(self.base, page, self.timeout)
+                body = fetch(page)
                 yield page, dt.datetime.now(), body
 
     class HelpdeskFeed(DataSource):
@@ -98,26 +90,18 @@ def _source_class():
     return HelpdeskFeed
 
 
-def read_feed(spark: SparkSession, url: str, page_size: int = DEFAULT_PAGE_SIZE,
+def read_feed(spark: SparkSession, fetch: Callable[[int], str], page_size: int = DEFAULT_PAGE_SIZE,
               pages_per_partition: int = DEFAULT_PAGES_PER_PARTITION) -> DataFrame:
     """Every page of the feed as ``(page, dt_fetch, body)``, fetched in parallel."""
-    spark.dataSource.register(_source_class())
-    return (spark.read.format("helpdesk_feed").option("url", url)
-            .option("page_size", str(page_size))
+    spark.dataSource.register(_source_class(fetch))
+    return (spark.read.format("helpdesk_feed").option("page_size", str(page_size))
             .option("pages_per_partition", str(pages_per_partition)).load())
 
 
-def save_feed(pages: DataFrame, folder: str) -> None:
-    """Save the latest fetched body of each landed page as a replayable feed."""
-    from pyspark.sql import functions as F
-    latest = pages.groupBy("page").agg(F.max_by("body", "dt_fetch").alias("body"))
-    latest.write.partitionBy("page").text(folder)
-
-
-def land_feed(spark: SparkSession, url: str, landing_dir: str,
+def land_feed(spark: SparkSession, fetch: Callable[[int], str], landing_dir: str,
               page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Fetch every page once and append it to the landing folder; returns all
     pages landed there so far."""
-    pages = read_feed(spark, url, page_size)
+    pages = read_feed(spark, fetch, page_size)
     pages.write.mode("append").parquet(landing_dir)
     return spark.read.schema(PAGE_SCHEMA).parquet(landing_dir)

@@ -2,7 +2,6 @@
 parallel, and lands each page's raw body."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -14,22 +13,14 @@ def test_page_count(total, pages):
     assert page_count(total) == pages
 
 
-def _save(folder: Path, bodies: dict[int, str]):
-    # A made-up feed saved the way save_feed lays it out: page={k}/part-*.
-    for page, body in bodies.items():
-        d = folder / f"page={page}"
-        d.mkdir(parents=True)
-        (d / "part-00000.txt").write_text(body + "\n", encoding="utf-8")
-
-
 @pytest.mark.parametrize("total", [0, 50, 51, 120])
-def test_reads_every_page_once(spark, scratch, total):
+def test_reads_every_page_once(spark, total):
     n = page_count(total)
+    # Made-up pages.
     bodies = {p: json.dumps({"total_itens": total, "data": [{"idchamado": f"t{p}-{i}"}
                                                              for i in range(3)]})
               for p in range(1, max(n, 1) + 1)}
-    _save(Path(scratch) / "feed", bodies)
-    got = read_feed(spark, f"file://{scratch}/feed", pages_per_partition=1)
+    got = read_feed(spark, bodies.__getitem__, pages_per_partition=1)
     rows = sorted((r.page, r.body) for r in got.collect())
     assert rows == [(p, bodies[p]) for p in range(1, n + 1)]
     if n:
@@ -37,7 +28,7 @@ def test_reads_every_page_once(spark, scratch, total):
 
 
 def test_land_feed_keeps_raw_bodies(spark, scratch):
+    # Made-up pages, one of them broken on purpose.
     bodies = {1: '{"total_itens": 60, "data": []}', 2: "not json at all"}
-    _save(Path(scratch) / "feed", bodies)
-    landed = land_feed(spark, f"file://{scratch}/feed", f"{scratch}/landed")
+    landed = land_feed(spark, bodies.__getitem__, f"{scratch}/landed")
     assert sorted((r.page, r.body) for r in landed.collect()) == sorted(bodies.items())
