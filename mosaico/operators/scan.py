@@ -7,9 +7,11 @@ is one task for most of the table. Instead the ordered rows are cut into
 blocks of at most ``block_size`` consecutive values of the last order column:
 
 1. each block is reduced to one total (a map-side combined aggregate);
-2. the block totals, a table of ``rows / block_size`` rows, get an exclusive
-   running total per partition key (a window over the small table);
-3. rows get their running total inside their block (a window partitioned by
+2. the totals of whole days (all order columns but the last) get an exclusive
+   running total per partition key, a window over one row per key and day;
+3. the block totals get one inside their day, and add that of earlier days.
+   Ids need not follow dates, so a day can touch many blocks;
+4. rows get their running total inside their block (a window partitioned by
    the block, so no task holds more than one block's rows) and add the total
    of all earlier blocks, joined on the block key the rows are already
    partitioned by.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mosaico.operators.relational import join_null_safe
@@ -38,13 +40,29 @@ def prefix_aggregate(df: DataFrame, partition: Sequence[str], order: Sequence[st
     """
     block_of = block_of or order[-1]
     agg = {"sum": F.sum, "max": F.max}[how]
-    part = list(partition)
-    blk = [*order[:-1], "_blk"]
+    part, days = list(partition), list(order[:-1])
+    blk = [*days, "_blk"]
+
+    def combined(a: str, b: str) -> Column:
+        if how == "max":
+            return F.greatest(a, b)
+        zero = F.lit(0)
+        return F.when(F.col(a).isNotNull() | F.col(b).isNotNull(),
+                      F.coalesce(F.col(a), zero) + F.coalesce(F.col(b), zero))
+
+    def before(keys: list[str], by: list[str]) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return agg("_total").over(earlier)
+
     rows = df.withColumn("_blk", F.floor(F.col(block_of) / F.lit(block_size)))
 
-    totals = rows.groupBy(*part, *blk).agg(agg(value).alias("_btot"))
-    before = Window.partitionBy(*part).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_before", agg("_btot").over(before)).drop("_btot")
+    totals = rows.groupBy(*part, *blk).agg(agg(value).alias("_total"))
+    blocks = totals.withColumn("_before", before([*part, *days], ["_blk"])).drop("_total")
+    if days:
+        per_day = (rows.groupBy(*part, *days).agg(agg(value).alias("_total"))
+                   .withColumn("_earlier_days", before(part, days)).drop("_total"))
+        blocks = (join_null_safe(blocks, per_day, [*part, *days])
+                  .withColumn("_before", combined("_earlier_days", "_before")).drop("_earlier_days"))
 
     upper = Window.currentRow if inclusive else -1
     inside = (Window.partitionBy(*part, *blk).orderBy(*order)
@@ -53,14 +71,8 @@ def prefix_aggregate(df: DataFrame, partition: Sequence[str], order: Sequence[st
 
     # NULL is a partition key like any other (a site without a label is still
     # one site), so the block totals are matched null-safely.
-    j = join_null_safe(rows, totals, [*part, *blk])
-    if how == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-        combined = F.when(F.col("_before").isNull() & F.col("_within").isNull(), None) \
-            .otherwise(combined)
-    else:
-        combined = F.greatest(F.col("_before"), F.col("_within"))
-    return j.withColumn(result, combined).drop("_blk", "_before", "_within")
+    j = join_null_safe(rows, blocks, [*part, *blk])
+    return j.withColumn(result, combined("_before", "_within")).drop("_blk", "_before", "_within")
 
 
 def running_total(df: DataFrame, partition: Sequence[str], order: Sequence[str], value: str,
