@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mosaico.session import written
+
 DEFAULT_THRESHOLD = 100_000
 DEFAULT_SALTS = 32
 MAX_BROADCAST_HOT_KEYS = 1_000_000
@@ -39,7 +41,8 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str =
     """Join ``many`` to ``one`` (at most one row per key) on ``keys``, spreading
     hot keys of ``many`` over ``salts`` tasks. ``how`` is ``inner`` or ``left``
     (rows of ``many`` are kept). ``hot`` may be given when already known."""
-    hot = hot if hot is not None else hot_keys(many, keys, threshold)
+    if hot is None:  # saved, since it is read three times and ``many`` may be costly
+        hot = written(hot_keys(many, keys, threshold), "hot-keys")
     n_hot = hot.count()
     if n_hot == 0:
         return many.join(one, list(keys), how)

@@ -2,8 +2,8 @@
 
 Plan shape: the room -> site -> tenant chain, the performer and the labels are
 small dimensions joined map-side (broadcast behind a measured size bound);
-the patient check is a semi join against the patients extract; copies of a
-visit are identical rows and collapse in one hash aggregate, combined
+the patient check joins the distinct keys of the patients extract, with the
+visits of a very frequent patient spread over several tasks; copies of a visit are identical rows and collapse in one hash aggregate, combined
 map-side before its shuffle.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mosaico.functions.columns import decode_codes, legacy_timestamp_text, timestamp_text
 from mosaico.functions.labels import VISIT_STATUS
 from mosaico.operators.dims import Dimensions
+from mosaico.operators.skew import DEFAULT_THRESHOLD, salted_join
 from mosaico.schemas import MILESTONES, VISITS_OUT
 from mosaico.sources.tables import Sources
 
@@ -22,21 +23,26 @@ MILESTONE_NAMES = ("entrada", "senha", "ficha", "entrada_preparo", "saida_prepar
                    "entrada_exame", "saida_exame", "saida")
 
 
-def visit_rows(src: Sources, dims: Dimensions, where: Column | None = None) -> DataFrame:
+PATIENT_KEY = ["ds_source", "cd_paciente"]
+
+
+def visit_rows(src: Sources, dims: Dimensions, where: Column | None = None,
+               hot_threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Visits that load, before copies are collapsed, with the warehouse columns
-    plus ``ds_source`` and the source booking time ``_agendamento``."""
+    plus ``ds_source`` and the source booking time ``_agendamento``. A patient
+    with more than ``hot_threshold`` visits is spread over several tasks."""
     v = src.visits if where is None else src.visits.where(where)
     rooms = dims.room_tenants().select("ds_source", "cd_sala", "cd_empresa")
     performer = dims.physicians("cd_medico").select("ds_source", "cd_medico", "cd_medico_nome")
     alerts = dims.codes("aviso", "nr_aviso").select("ds_source", "nr_aviso", "nr_aviso_label")
     places = dims.codes("localizacao", "cd_localizacao").select(
         "ds_source", "cd_localizacao", "cd_localizacao_label")
-    patients = src.patients.select("ds_source", "cd_paciente")
-    j = (v.join(rooms, ["ds_source", "cd_sala"])
+    known = salted_join(v, src.patients.select(PATIENT_KEY).distinct(), PATIENT_KEY,
+                        threshold=hot_threshold)
+    j = (known.join(rooms, ["ds_source", "cd_sala"])
          .join(performer, ["ds_source", "cd_medico"])
          .join(alerts, ["ds_source", "nr_aviso"], "left")
-         .join(places, ["ds_source", "cd_localizacao"], "left")
-         .join(patients, ["ds_source", "cd_paciente"], "left_semi"))
+         .join(places, ["ds_source", "cd_localizacao"], "left"))
     return j.select(
         "cd_atendimento", "dt_data", "dt_hora", "nr_controle",
         timestamp_text("dt_agendamento").alias("dt_agendamento"),

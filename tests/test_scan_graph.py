@@ -25,6 +25,18 @@ def test_running_total_matches_window(spark, block):
         sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_running_total_with_ids_unrelated_to_dates(spark):
+    rnd = random.Random(23)
+    ids = rnd.sample(range(100_000), 300)
+    df = spark.createDataFrame([("A", rnd.choice([None, *range(9)]), i, rnd.randint(-9, 9)) for i in ids],
+                               "site string, day int, pay bigint, amount int")
+    got = running_total(df, ["site"], ["day", "pay"], "amount", "bal", block_size=64)
+    w = Window.partitionBy("site").orderBy("day", "pay").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("bal", F.sum("amount").over(w))
+    assert sorted(map(tuple, got.select("pay", "bal").collect())) == \
+        sorted(map(tuple, want.select("pay", "bal").collect()))
+
+
 @pytest.mark.parametrize("block", [1, 4, 10_000])
 def test_running_max_before_matches_window(spark, block):
     rnd = random.Random(3)
@@ -101,6 +113,26 @@ def test_components_with_salted_hot_link(spark):
     assert got == _union_find(nodes, links)
 
 
+def test_visits_same_with_frequent_patients_spread(spark):
+    from tests.conftest import data_dir
+    from mosaico.operators.dims import Dimensions
+    from mosaico.plans.visits import visit_rows
+    from mosaico.sources.tables import Sources
+    src = Sources(spark, data_dir("sf0.001"))
+    # Made up for the test: every third visit belongs to one patient.
+    frequent = src.visits.where("ds_source = 'D'").agg(F.min("cd_paciente")).first()[0]
+    visits = src.visits.withColumn("cd_paciente", F.when(
+        (F.col("ds_source") == "D") & (F.col("cd_atendimento") % 3 == 0), frequent)
+        .otherwise(F.col("cd_paciente")))
+
+    changed = src.with_table("visits", visits)
+    dims = Dimensions(src)
+    plain = visit_rows(changed, dims)
+    spread = visit_rows(changed, dims, hot_threshold=20)
+    assert plain.count() > 0
+    assert spread.exceptAll(plain).count() == plain.exceptAll(spread).count() == 0
+
+
 def test_first_signature_same_with_salted_hot_keys(spark):
     from tests.conftest import data_dir
     from mosaico.operators.lookups import first_event_after
