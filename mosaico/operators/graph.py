@@ -41,22 +41,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str
     labels = written(labels, "labels")
     # Links shared by very many records are spread over several tasks when
     # their label is sent back to the records (see operators.skew).
-    hot = hot_keys(links, ["link"], hot_threshold).checkpoint()
+    hot = written(hot_keys(links, ["link"], hot_threshold), "hot-links")
+    any_hot = hot.count() > 0
     # Labels only ever decrease, so this ends.
     while True:
         key_label = (links.join(labels, "node").groupBy("link")
                      .agg(F.min("label").alias("klabel")))
-        via_keys = (salted_join(links, key_label, ["link"], "inner", hot=hot)
-                    .groupBy("node").agg(F.min("klabel").alias("m")))
+        sent_back = (salted_join(links, key_label, ["link"], "inner", hot=hot) if any_hot
+                     else links.join(key_label, "link"))
+        via_keys = sent_back.groupBy("node").agg(F.min("klabel").alias("m"))
         step = (labels.join(via_keys, "node", "left")
-                .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
+                .select("node", F.least("label", F.coalesce("m", "label")).alias("label"),
+                        F.col("label").alias("old")))
         # Pointer jumping: adopt the label of your label.
         hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = (step.join(hop, step.label == hop._n, "left")
-                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        jumped = written(jumped, "labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"), "old"))
+        jumped = written(jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"), "labels")
+        labels = jumped.drop("changed")
+        if jumped.where("changed").isEmpty():
             return labels.select(*[F.col(f"node.{c}").alias(c) for c in node_cols], "label")
