@@ -7,9 +7,10 @@ so text inserted before a passage does not move the cuts inside it: a
 passage copied into another document yields the same chunks there.
 
 Each chunk is reduced to a digest. A digest seen in several documents marks its
-chunk as repeated, and neighbouring repeated chunks join into a passage.
-Passages shorter than ``MIN_WORDS`` words are chance or set phrases and left
-alone. Since the ends of a copied passage fall inside chunks that hold other
+chunk as repeated, and neighbouring repeated chunks join into a stretch.
+Stretches shorter than ``MIN_WORDS`` words are chance or set phrases and left
+alone. The others are cut into passages where the document turns from the first
+holder of the text into a later one or back, so that each text is kept once. Since the ends of a copied passage fall inside chunks that hold other
 text as well, a reported passage lacks up to a few words at each end.
 
 Texts are read once. What is shuffled is a digest and two numbers per chunk; a
@@ -87,7 +88,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per passage that another document holds too: ``id_col``,
     ``start`` and ``length`` in bytes of the UTF-8 text, ``words``, ``first_id``
     (the smallest id among the documents that hold its first chunk) and
-    ``keep`` (this document is that one; elsewhere the passage can be cut).
+    ``keep`` (this document is the first holder of the whole passage; a passage
+    without it can be cut, as every part of it is kept elsewhere). Neighbouring
+    passages count together for ``min_words``.
 
     Repeats within one document do not count. Null and empty texts hold nothing;
     rows without an id are left out, and rows that repeat an id count as one
@@ -101,11 +104,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .withColumn("before", F.lag("start").over(in_order))
             .where(F.col("before").isNull() | (F.col("before") < F.col("start"))))
     gap = F.lag(F.col("start") + F.col("length"), 1, -1).over(in_order) != F.col("start")
+    # A chunk in which no word starts, like a blank line, goes with its neighbours.
+    own = F.when(F.col("words") > 0, F.col("first_id") == F.col("id"))
+    in_run = Window.partitionBy("id", "run").orderBy("start")
+    own_before = F.last("own", ignorenulls=True).over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    turns = F.coalesce(F.col("own") != F.col("own_before"), F.lit(False)).cast("int")
+    first = F.min_by("first_id", F.struct(F.col("words") == 0, "start"))
     return (hits.withColumn("gap", gap.cast("int"))
             .withColumn("run", F.sum("gap").over(in_order))
-            .groupBy("id", "run")
+            .withColumn("own", own).withColumn("own_before", own_before)
+            .withColumn("part", F.sum(turns).over(in_run))
+            .groupBy("id", "run", "part")
             .agg(F.min("start").alias("start"), F.sum("length").alias("length"),
-                 F.sum("words").alias("words"), F.min_by("first_id", "start").alias("first_id"))
-            .where(F.col("words") >= min_words)
+                 F.sum("words").alias("words"), first.alias("first_id"))
+            .withColumn("run_words", F.sum("words").over(Window.partitionBy("id", "run")))
+            .where(F.col("run_words") >= min_words)
             .select(F.col("id").alias(id_col), "start", "length", "words", "first_id",
                     (F.col("first_id") == F.col("id")).alias("keep")))

@@ -82,6 +82,17 @@ def test_a_passage_is_found_wherever_it_stands(spark):
     assert chunks.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_each_repeated_text_is_kept_once(spark):
+    line, body, end = (" ".join(prose(i, n)) + "\n" for i, n in ((31, 30), (32, 80), (33, 6)))
+    texts = [(1, line + " ".join(prose(34, 40))), (2, " ".join(prose(35, 40)) + "\n" + end),
+             (3, line + body + "\n" + end), (7, line + body + "\n" + end)]
+    left = {i: t.encode() for i, t in texts}
+    for r in sorted(chunks.repeated_passages(table(spark, texts)).collect(), key=lambda r: -r.start):
+        if not r.keep:
+            left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.start + r.length:]
+    assert left == {1: texts[0][1].encode(), 2: texts[1][1].encode(), 3: f"{body}\n".encode(), 7: b""}
+
+
 def test_benchmark_passages(spark):
     item = prose(4, 40)
     near = item[:39] + ["other"]
