@@ -3,9 +3,15 @@
 Boilerplate often differs in a field or two (a date, a name, a page number), so
 comparing whole lines misses it. As in log parsing, lines go down a tree of
 fixed depth: first by their number of tokens, then by their leading tokens with
-digits masked. Within a leaf, a token is constant if enough documents have it
-at that place, and a variable field if not. Lines with the same constants, if
-those make up most of the line, share a template.
+digits masked. Each token of a line is weighed by how many documents of the leaf
+have it at that place. The most frequent tokens that make up ``CONSTANT_SHARE`` of
+the line are its constants, with all others as frequent as the rarest of them; the
+rest are variable fields. Lines with the same constants share a template. Frequency
+is compared within a line only, so neither the size of the corpus nor other
+templates in the leaf turn the values of a field into constants.
+
+Digits are masked in lines that consist mostly of tokens without any. In others,
+like the rows of a table, numbers are the content and compared as they are.
 
 A template found in many documents is dropped from all of them but the one with
 the smallest id, so that a text repeated as a whole survives once.
@@ -34,6 +40,14 @@ def leaf_of(line: Column) -> Column:
     return F.xxhash64(spaces, lead)
 
 
+def masked_tokens(line: Column) -> Column:
+    """The tokens of a line, with digits masked if most tokens have none."""
+    tokens = F.split(line, " ", -1)
+    masked = F.split(F.regexp_replace(line, "[0-9]+", "0"), " ", -1)
+    numbers = F.size(F.filter(masked, lambda t: F.contains(t, F.lit("0"))))
+    return F.when(2 * numbers < F.size(tokens), masked).otherwise(tokens)
+
+
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_docs: int = MIN_DOCS, constant_share: float = CONSTANT_SHARE) -> DataFrame:
     """The lines to drop: ``id`` and ``line`` (the line's hash)."""
@@ -49,17 +63,20 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One text for each different line of a busy leaf.
     texts = lines.join(cut_lineage(busy), "leaf").groupBy("leaf", "line").agg(
         F.count("*").alias("docs"), F.first("text").alias("text"))
-    tokens = cut_lineage(texts.select("leaf", "line", "docs", F.posexplode(
-        F.split("text", " ", -1)).alias("at", "token")).withColumn("token", F.xxhash64("token")))
-    constants = (tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("docs"))
-                 .where(F.col("docs") >= min_docs).drop("docs").withColumn("constant", F.lit(1)))
-    constant = F.col("constant").isNotNull()
-    templates = (tokens.join(constants, ["leaf", "at", "token"], "left")
-                 .groupBy("leaf", "line")
-                 .agg(F.bit_xor(F.when(constant, F.xxhash64("at", "token")).otherwise(0)).alias("same"),
-                      F.avg(F.when(constant, 1.0).otherwise(0.0)).alias("share"))
-                 .where(F.col("share") >= constant_share)
-                 .select("line", F.xxhash64("leaf", "same").alias("template")))
+    tokens = cut_lineage(
+        texts.select("leaf", "line", "docs", masked_tokens(F.col("text")).alias("tokens"))
+        .select("leaf", "line", "docs", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
+        .withColumn("token", F.xxhash64("at", "token")).drop("at"))
+    frequent = (tokens.groupBy("leaf", "token").agg(F.sum("docs").alias("times"))
+                .where(F.col("times") >= min_docs))
+    # How many tokens have to be constant; the product may lie just above a whole number.
+    needed = F.greatest(F.ceil(F.col("n") * constant_share - 1e-9), F.lit(1)).cast("int")
+    constants = F.filter("found", lambda x: x["times"] >= F.get("found", needed - 1)["times"])
+    templates = (tokens.drop("docs").join(frequent, ["leaf", "token"])
+                 .groupBy("leaf", "line", "n")
+                 .agg(F.sort_array(F.collect_list(F.struct("times", "token")), asc=False).alias("found"))
+                 .where(F.size("found") >= needed)
+                 .select("line", F.xxhash64("leaf", constants).alias("template")))
     placed = cut_lineage(seen.select("id", "line").join(templates, "line"))
     recurring = (placed.groupBy("template", "id").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("keeper"))

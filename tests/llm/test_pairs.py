@@ -121,3 +121,11 @@ def test_recurring_lines_with_a_variable_field(spark):
         assert rows[i].text == whole[i].replace(line.format(i) + "\n", "") and rows[i].lines_dropped == 1
     assert all(rows[i].text == whole[i] and rows[i].lines_dropped == 0 for i in (1, None, 20, 21))
     assert rows[22].text == ""
+
+
+def test_frequent_field_values_stay_fields(spark):
+    names = prose(40, 20)
+    lines = [f"This story was sent in by {a} {b} who lives near the old town hall" for a in names for b in names]
+    texts = [(i, f"{line}\nPage views: {i * 37}\n{i} {i + 1} {i * 3} rows") for i, line in enumerate(lines)]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert rows == {i: t if i == 0 else t.split("\n")[2] for i, t in texts}
