@@ -1,22 +1,22 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-A mix is a sequence of slots, each filled with one block of words of one
-source. Slot ``i`` takes the point ``frac((i + 1/2) * golden ratio)``; the
-point falls into one source's stretch of the cumulative target weights. Any run
-of slots therefore holds every source in close to its share, which random
-draws only reach on average. The slots of a source are ranked, and slot number
-``r`` takes block ``r`` of the source's shuffled word stream, starting again
-from the first block when the source has been read once.
-
-Only ids and sizes move between machines, never texts. A source's stream is
-laid out in two steps (totals of hash ranges, then rows within a range), so no
-task needs a whole source. The number of slots is a parameter, not a function of
-the corpus: block sizes grow with the corpus and the schedule does not.
+A mix is a sequence of slots, each filled with one block of up to ``BLOCK`` words
+of one source. A source's blocks are taken in the order of its shuffled word
+stream, starting again from the first block when the source has been read once,
+until its target is reached to the word. Its slots lie at equal distances over
+the whole mix, so any part of the mix holds every source in close to its share,
+which random draws only reach on average. Multiples of the golden ratio shift the
+sources against each other, so that small sources don't meet in one place.
+
+The place of a slot follows from its number and the source's target alone: the
+schedule grows with the corpus, and no slots are ranked or looked up. Only ids
+and sizes move between machines, never texts. A source's stream is laid out in
+two steps (totals of hash ranges, then rows within a range), so no task needs a
+whole source.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from mosaico.llm.text import cut_lineage, single_spaced
 
-SLOTS = 1_000_000
+BLOCK = 100
 GOLDEN = 0.6180339887498949
-CELLS = 1024
 RANGE_BITS = 12
 
 
@@ -35,8 +34,9 @@ RANGE_BITS = 12
 class Mix:
     """``documents``: one row per input row with ``id``, ``source``, ``size``,
     ``source_size``, ``target``, and its ``stream`` and ``start`` in it;
-    ``schedule``: one row per piece of a document in a slot, with ``slot``,
-    ``stream``, ``start``, ``id``, ``first_word`` and ``n_words``."""
+    ``schedule``: one row per piece of a document in a slot, with ``place``,
+    ``stream``, ``start``, ``id``, ``first_word`` and ``n_words``. Slots follow
+    each other by ``place`` (from 0 to 1), then ``stream``."""
 
     documents: DataFrame
     schedule: DataFrame
@@ -77,15 +77,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: Sequence[float] = (3, 1, 2),
-                share: float = 1.5, max_passes: int = 2, slots: int = SLOTS) -> Mix:
-    """Plan a mix of ``docs`` in which every source comes near its target.
+                share: float = 1.5, max_passes: int = 2, block: int = BLOCK) -> Mix:
+    """Plan a mix of ``docs`` in which every source meets its target.
 
     Null texts and texts without words have size 0 and are never taken; a null
     source is a source of its own; rows that repeat an id each have a place of
     their own; other columns are not read. Reruns give the same mix. An empty
     table gives an empty mix.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.concat(F.lit("="), source_col), F.lit("")).alias("stream"),
@@ -96,10 +95,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ranges = rows.groupBy("stream", "source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("stream", "source").agg(F.sum("range_size").alias("source_size"))
-    targets = cut_lineage(source_targets(sizes, weights, share, max_passes))
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    block = max(1, math.ceil(total / slots))
-    n_slots = round(total / block)
+    turn = F.row_number().over(Window.orderBy("stream")) * GOLDEN
+    targets = cut_lineage(source_targets(sizes, weights, share, max_passes)
+                          .withColumn("shift", turn - F.floor(turn)))
 
     earlier = (Window.partitionBy("stream").orderBy("range")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -111,38 +109,28 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents = cut_lineage(
         rows.join(ranges, ["stream", "range"])
         .withColumn("start", F.col("range_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .select("id", "source", "size", "source_size", "target", "stream", "start"))
-
-    # Which source each slot takes: its point's stretch of the cumulative
-    # targets, looked up by cells of the unit interval.
-    in_order = Window.orderBy("stream")
-    upto = F.sum("target").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cell = lambda x: F.least(F.floor(x * CELLS), F.lit(CELLS - 1))
-    stretches = (targets.where(F.col("target") > 0)
-                 .withColumn("low", F.coalesce(upto, F.lit(0.0)) / F.lit(total or 1.0))
-                 .withColumn("high", F.lead("low", 1, 2.0).over(in_order))
-                 .withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high"))))))
-    turn = (F.col("id") + 0.5) * GOLDEN
-    points = (spark.range(n_slots).select(F.col("id").alias("slot"),
-                                          (turn - F.floor(turn)).alias("point"))
-              .withColumn("cell", cell(F.col("point"))))
-    taken = (points.join(stretches, "cell")
-             .where((F.col("low") <= F.col("point")) & (F.col("point") < F.col("high"))))
-    n_blocks = F.ceil(F.col("source_size") / F.lit(block))
-    # At most ``slots`` rows, whatever the corpus holds.
-    rank = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
-    taken = (taken.withColumn("rank", rank).where(F.col("rank") < max_passes * n_blocks)
-             .select("slot", "stream", (F.col("rank") % n_blocks).alias("block")))
-
-    first = F.expr(f"start div {block}")
-    last = F.expr(f"(start + size - 1) div {block}")
-    pieces = (documents.where(F.col("size") > 0)
-              .select("id", "stream", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+        .select("id", "source", "size", "source_size", "target", "stream", "start", "shift"))
+
+    # ``wanted`` words of the repeated stream fill ``slots`` slots, ``blocks`` in a whole pass.
+    wanted = F.greatest(F.round("target"), F.lit(1.0)).cast("bigint")
+    pieces = (documents.where((F.col("size") > 0) & (F.col("target") > 0))
+              .withColumn("wanted", wanted)
+              .withColumn("blocks", F.expr(f"(source_size + {block - 1}) div {block}"))
+              .withColumn("slots", F.expr(f"wanted div source_size * blocks"
+                                          f" + (wanted % source_size + {block - 1}) div {block}"))
+              .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
+              .withColumn("end", F.least(F.col("start") + F.col("size"),
+                                         F.col("wanted") - F.col("pass") * F.col("source_size")))
+              .where(F.col("end") > F.col("start"))
+              .withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"),
+                                                        F.expr(f"(end - 1) div {block}"))))
               .withColumn("from", F.greatest(F.col("start"), F.col("block") * block))
-              .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block))
-              .select("id", "stream", "start", "block", (F.col("from") - F.col("start")).alias("first_word"),
-                      (F.col("to") - F.col("from")).alias("n_words")))
-    return Mix(documents, taken.join(pieces, ["stream", "block"]).drop("block"))
+              .withColumn("to", F.least(F.col("end"), (F.col("block") + 1) * block)))
+    slot = F.col("pass") * F.col("blocks") + F.col("block")
+    schedule = pieces.select(((slot + F.col("shift")) / F.col("slots")).alias("place"), "stream", "start", "id",
+                             (F.col("from") - F.col("start")).alias("first_word"),
+                             (F.col("to") - F.col("from")).alias("n_words"))
+    return Mix(documents.drop("shift"), schedule)
 
 
 def words_taken(mix: Mix) -> DataFrame:

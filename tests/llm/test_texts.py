@@ -140,3 +140,16 @@ def test_mix_reaches_its_targets(spark):
         assert all(abs(x.target - goal[source]) < 1e-6 and x.taken <= 2 * x.size for x in of)
         assert abs(sum(x.taken for x in of) - goal[source]) <= 0.02 * goal[source] + 3
     assert mixing.words_taken(mixing.mix_sources(docs.limit(0))).count() == 0
+
+
+def test_small_sources_meet_their_target_in_a_large_corpus(spark):
+    small = spark.createDataFrame([(1000 + i, "two words", f"small {i}") for i in range(20)],
+                                  "doc_id long, text string, source string")
+    large = spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 200_000).alias("text"),
+                                    F.lit("large").alias("source"))
+    mix = mixing.mix_sources(large.union(small))
+    taken = {r.id: r.taken for r in mixing.words_taken(mix).where("source != 'large'").collect()}
+    assert taken == {1000 + i: 4 for i in range(20)}
+    half = F.sum(F.when(F.col("place") < 0.5, F.col("n_words")))
+    row = mix.schedule.agg(half.alias("half"), F.sum("n_words").alias("whole"), F.max("place").alias("last")).first()
+    assert abs(row.half - row.whole / 2) <= 200 and row.last < 1
