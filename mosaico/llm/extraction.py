@@ -34,7 +34,9 @@ TREES = 20
 DEPTH = 5
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-NEVER_TEXT = set("head script style template noscript svg iframe object select textarea button".split())
+NEVER_TEXT = set("head title script style template noscript svg iframe object select textarea button".split())
+IN_HEAD = set("title script style template noscript base link meta".split())
+BLANK = " \t\n\f\r\ufeff"
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
@@ -88,6 +90,7 @@ class PageParser(HTMLParser):
         self.page = Parsed([Node("", -1, 0, 0, [0] * len(HINTS))])
         self.open = [0]
         self.silent = 0  # open elements whose text is never shown
+        self.seen: set[str] = set()  # of html, head and body
 
     def close_to(self, at: int) -> None:
         for i in self.open[at:]:
@@ -106,8 +109,32 @@ class PageParser(HTMLParser):
                 return None
         return None
 
+    def enter_body(self) -> None:
+        """Content starts: end an open head, and open a body if the page left it out."""
+        if "body" not in self.seen and self.page.nodes[self.open[-1]].tag in ("", "html", "head"):
+            self.handle_starttag("body", [])
+
+    def starts_again(self, tag: str) -> bool:
+        """Whether ``html``, ``head`` or ``body`` comes too late to count. If not, what
+        HTML lets a page leave out before it is opened or closed."""
+        if tag in self.seen or "body" in self.seen:
+            return True
+        if tag != "html" and "html" not in self.seen:
+            self.handle_starttag("html", [])
+        self.seen.add(tag)
+        if tag == "body":
+            at = self.find_open("head", set())
+            if at is not None:
+                self.close_to(at)
+        return False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         nodes = self.page.nodes
+        if tag in ("html", "head", "body"):
+            if self.starts_again(tag):
+                return
+        elif tag not in IN_HEAD and tag not in VOID:
+            self.enter_body()
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -139,11 +166,15 @@ class PageParser(HTMLParser):
         self.handle_starttag(tag, attrs)  # browsers ignore the closing slash
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("html", "body"):
+            return  # what follows still belongs to the body
         at = self.find_open(tag, set())
         if at is not None:
             self.close_to(at)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(BLANK):
+            self.enter_body()
         if not self.silent:
             self.page.texts.append((self.open[-1], data))
 

@@ -73,6 +73,12 @@ def test_main_text_of_unseen_layouts(spark):
     pages = spark.createDataFrame([(html,), (None,), ("",)], "html string")
     texts = [r[0] for r in pages.select(extraction.extract(F.col("html"), trees)).collect()]
     assert texts == ["A & B\nOne bold word\nTwo é three four five six seven", "", ""]
+    article = "The old mill by the river was sold to a family from the next town in early spring."
+    bare = [f"<html><head><title>x</title><body><p>{article}</p></body></html>", f"<title>x</title><p>{article}",
+            f"<head><meta charset=utf-8><title>x</title><div><p>{article}</p></div>", article,
+            f"<head><title>x</title>{article}", f"<html><body></body></html>{article}"]
+    pages = spark.createDataFrame([(h,) for h in bare], "html string").coalesce(1)
+    assert [r[0] for r in pages.select(extraction.extract(F.col("html"), trees)).collect()] == [article] * len(bare)
 
 
 def test_archive_round_trip(spark, scratch):
