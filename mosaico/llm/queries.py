@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mosaico.llm import (chunks, decontamination, extraction, line_templates, mixing, quality,
-                         simhash, token_counts, toxicity, warc)
+from mosaico.llm import (byte_pairs, chunks, clusters, decontamination, extraction, line_templates, mixing,
+                         quality, simhash, token_counts, toxicity, vector_codes, warc)
 from mosaico.llm.text import read_table
 from mosaico.session import new_run_dir
 
@@ -93,3 +93,30 @@ def texts_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataF
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(read_table(spark, source_dir, "documents")).select(
         "doc_id", "text", "lines_dropped")
+
+
+def vector_compression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with the error of coding it and its label."""
+    packed = vector_codes.compress(read_table(spark, source_dir, "embeddings"))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return vector_codes.with_label_error(packed.vectors).select(
+        F.col("id").alias("vec_id"), F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(packed.digest()).alias("codebooks_sha256"))
+
+
+def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text they decode to."""
+    vocabulary = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = read_table(spark, source_dir, "documents").select(
+        "doc_id", byte_pairs.encode(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's cluster, its distance to the centroid and the clusters' inertia."""
+    found = clusters.cluster(read_table(spark, source_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(
+        F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
