@@ -215,7 +215,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         return encode_texts(texts, vocabulary)
-    return of(text)
+    # Spark would otherwise run it again for each use of its result.
+    return of.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
