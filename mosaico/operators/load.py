@@ -182,8 +182,3 @@ def write_tenant_partitions(spark: SparkSession, result: DataFrame, path: str, s
     for tenant in emptied:
         (spark.createDataFrame([], data_cols).write.mode("overwrite")
          .parquet(f"{path.rstrip('/')}/{tenant_col}={tenant}"))
-
-
-def read_tenant_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a tenant-partitioned table back in its declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -3,8 +3,12 @@
 A warehouse is a folder of Parquet tables. Tenant tables (visits, exams,
 patients) are partitioned by ``cd_empresa``; a load rewrites only the tenant
 partitions that receive rows, after the whole result has been staged, and
-appends a per-tenant row-count audit. Rows whose load key is NULL never reach
-a keyed merge: they go to the table's quarantine with a reason.
+appends a per-tenant row-count audit. Upserted tables (ledger, teleradiology)
+are partitioned by ranges of their key, and an upsert rewrites only the ranges
+it touches. Replaced tables switch to a new version, several at the same moment.
+
+Rejected rows go to the table's quarantine with a reason, in a folder named
+after the load, which a repeated load overwrites.
 
 Every ``*_refresh`` entry point runs its job into a fresh warehouse folder
 under the session's shared folder and returns the loaded table.
@@ -13,11 +17,12 @@ under the session's shared folder and returns the loaded table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +30,8 @@ from mosaico.operators.dims import Dimensions
 from mosaico.operators.load import (apply_tenant_modes, first_per_key, insert_ignore,
                                     load_counts, replace_tenants, upsert_all_except,
                                     upsert_columns, write_tenant_partitions)
+from mosaico.operators.storage import (append_load, current_versions, new_version, path_exists,
+                                       publish, replace_together, staging_folder)
 from mosaico.plans import exams as exams_plan
 from mosaico.plans import ledger as ledger_plan
 from mosaico.plans import patients as patients_plan
@@ -46,6 +53,12 @@ AUDIT_SCHEMA = T.StructType([
       ("n_before", "n_batch", "n_inserted", "n_matched", "n_removed", "n_after")]])
 
 
+# The name of a load that reads every extract whole.
+FULL_LOAD = "full"
+KEY_RANGE = "key_range"
+KEYS_PER_RANGE = 1_000_000
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A warehouse table: name, schema, load key and how a key match merges."""
@@ -58,6 +71,8 @@ class TableSpec:
     # Insert-only tables never change an existing row: loads append new keys.
     insert_only: bool = False
     order: tuple[str, ...] = field(default=())
+    # Upserted tables lie in ranges of this column, a number that few rows share.
+    range_of: str | None = None
 
 
 def _upsert(keys, cols):
@@ -73,10 +88,10 @@ PATIENTS = TableSpec("pacientes", PATIENTS_OUT, PATIENTS_KEY,
                      _upsert(PATIENTS_KEY, ["ds_paciente"]), update_cols=("ds_paciente",))
 TELERADIOLOGY = TableSpec("teleradiologia", TELERADIOLOGY_OUT, TELERADIOLOGY_KEY,
                           lambda t, b: upsert_all_except(t, b, TELERADIOLOGY_KEY, ["cd_empresa"]),
-                          tenant_col=None)
+                          tenant_col=None, range_of="cd_exame")
 LEDGER = TableSpec("lancamentos", LEDGER_OUT, LEDGER_KEY,
                    _upsert(LEDGER_KEY, ["ds_conta", "nr_realizado"]), tenant_col=None,
-                   update_cols=("ds_conta", "nr_realizado"))
+                   update_cols=("ds_conta", "nr_realizado"), range_of="cd_pagamento")
 VACCINATIONS = TableSpec("vacina_facil", VACCINATIONS_OUT, (), lambda t, b: b, tenant_col=None)
 TICKETS = TableSpec("chamados", TICKETS_OUT, TICKETS_KEY,
                     lambda t, b: insert_ignore(t, b, TICKETS_KEY), tenant_col=None,
@@ -92,36 +107,42 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+table_exists = path_exists
+
+
+def table_folder(spark: SparkSession, warehouse: str, spec: TableSpec) -> str:
+    """Where the table's rows lie now: its current version, if it has versions."""
+    return current_versions(spark, warehouse).get(spec.name) or table_path(warehouse, spec.name)
 
 
 def read_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
     """The table's rows in schema order; an empty frame if it was never written."""
-    path = table_path(warehouse, spec.name)
+    path = table_folder(spark, warehouse, spec)
     if not table_exists(spark, path):
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.names)
 
 
-def _write_whole(spark: SparkSession, df: DataFrame, warehouse: str, spec: TableSpec,
-                 staged: bool) -> None:
-    path = table_path(warehouse, spec.name)
-    if staged:
-        staging = new_run_dir(spark, f"staging-{spec.name}")
-        df.write.mode("overwrite").parquet(staging)
-        df = spark.read.schema(spec.schema).parquet(staging)
-    df.select(*spec.schema.names).write.mode("overwrite").parquet(path)
+def quarantine(spark: SparkSession, warehouse: str, table: str, rejects: DataFrame,
+               load: str) -> None:
+    """Keep the rows that one load rejected, with their reason. Repeating the load
+    replaces them."""
+    rejects.write.mode("overwrite").parquet(table_path(warehouse, f"quarantine/{table}/load={load}"))
+
+
+def read_quarantine(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Everything rejected for a table. A record that several loads rejected for
+    the same reason is there once."""
+    return spark.read.parquet(table_path(warehouse, f"quarantine/{table}")).drop("load").distinct()
 
 
-def quarantine(spark: SparkSession, warehouse: str, table: str, rejects: DataFrame) -> None:
-    """Append rejected rows, with their reason, to the table's quarantine."""
-    if rejects.isEmpty():
-        return
-    rejects.withColumn("dt_load", F.localtimestamp().cast("timestamp_ntz")).write.mode(
-        "append").parquet(table_path(warehouse, f"quarantine/{table}"))
+def quarantine_null_keys(spark: SparkSession, warehouse: str, spec: TableSpec, rejects: DataFrame,
+                         load: str) -> None:
+    """Keep rows without a load key. There are hardly ever any, and then no folder."""
+    table = f"{spec.name}_sem_chave"
+    known = table_exists(spark, table_path(warehouse, f"quarantine/{table}/load={load}"))
+    if known or not rejects.isEmpty():
+        quarantine(spark, warehouse, table, rejects, load)
 
 
 def _null_key(keys: Sequence[str]):
@@ -147,7 +168,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, spec: TableSpec, run: str
 # -- tenant tables ------------------------------------------------------------------
 
 def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
-                      registry: DataFrame) -> DataFrame:
+                      registry: DataFrame, load: str = FULL_LOAD) -> DataFrame:
     """Apply ``batch`` to a tenant table, each tenant by its registered mode.
 
     'replace' tenants with batch rows end with exactly those rows, 'merge'
@@ -157,39 +178,61 @@ def load_tenant_table(spark: SparkSession, warehouse: str, spec: TableSpec, batc
     """
     path = table_path(warehouse, spec.name)
     exists = table_exists(spark, path)
-    run = new_run_dir(spark, f"load-{spec.name}")
-    batch, rejected = stage_batch(spark, batch, spec, run)
-    quarantine(spark, warehouse, spec.name, rejected)
-    target = read_table(spark, warehouse, spec)
-    modes = registry.select(F.col("tenant_id").alias("cd_empresa"), "ds_mode")
-
-    # The audit describes the table as it is before the load, so it is
-    # written before anything is replaced.
-    run_id = run.rsplit("/", 1)[-1]
-    audit_path = table_path(warehouse, f"load_audit/{spec.name}/run={run_id}")
-    (load_counts(target, batch, modes, spec.keys)
-     .select(F.lit(spec.name).alias("ds_table"),
-             F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*")
-     .to(AUDIT_SCHEMA).write.parquet(audit_path))
-
-    if exists:
-        # Only tenants present in the batch change. Their ids are a small,
-        # bounded set; filtering the table read by them prunes every other
-        # tenant's partition at file listing, so untouched tenants are not read.
-        touched = [r[0] for r in batch.select("cd_empresa").distinct().collect()]
-        target = target.where(F.col("cd_empresa").isin(touched))
-    if exists and spec.insert_only:
-        _insert_by_mode(spark, path, target, batch, modes, spec, run)
-    elif exists:
-        result = _apply_modes(target, batch, modes, spec)
-        write_tenant_partitions(spark, result.select(*spec.schema.names), path, f"{run}/result")
-    else:
-        # Nothing to merge with and nothing read from the target: write directly.
-        (spec.merge(target, batch).select(*spec.schema.names).write
-         .partitionBy("cd_empresa").parquet(path))
+    audit_path = table_path(warehouse, f"load_audit/{spec.name}/run={uuid.uuid4().hex}")
+    with staging_folder(spark, f"load-{spec.name}") as run:
+        batch, rejected = stage_batch(spark, batch, spec, run)
+        quarantine_null_keys(spark, warehouse, spec, rejected, load)
+        modes = registry.select(F.col("tenant_id").alias("cd_empresa"), "ds_mode")
+
+        # Only tenants present in the batch change. Their ids are a small, bounded
+        # set; filtering the table by them prunes every other tenant's partition at
+        # file listing, so neither the audit nor the merge reads untouched tenants.
+        target = whole = read_table(spark, warehouse, spec)
+        if exists:
+            touched = [r[0] for r in batch.select("cd_empresa").distinct().collect()]
+            target = whole.where(F.col("cd_empresa").isin(touched))
+            whole = whole.where(~F.col("cd_empresa").isin(touched))
+        # The audit describes the table as it is before the load, so it is
+        # written before anything is replaced.
+        counts = load_counts(target, batch, modes, spec.keys).unionByName(untouched_counts(whole, modes))
+        (counts.select(F.lit(spec.name).alias("ds_table"),
+                       F.localtimestamp().cast("timestamp_ntz").alias("dt_load"), "*")
+         .to(AUDIT_SCHEMA).coalesce(1).write.parquet(audit_path))
+
+        if exists and spec.insert_only:
+            _insert_by_mode(spark, path, target, batch, modes, spec, run)
+        elif exists:
+            result = apply_tenant_modes(target, batch, modes, spec.keys, spec.update_cols)
+            write_tenant_partitions(spark, result.select(*spec.schema.names), path, f"{run}/result")
+        else:
+            # Nothing to merge with: the batch is the table. Large tenants are
+            # spread over several tasks and files.
+            first = first_per_key(batch, spec.keys, list(spec.order)) if spec.insert_only else batch
+            (first.select(*spec.schema.names).hint("rebalance", "cd_empresa").write
+             .partitionBy("cd_empresa").parquet(path))
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
 
 
+def untouched_counts(rows: DataFrame, modes: DataFrame) -> DataFrame:
+    """Audit rows of tenants that a load leaves alone. Nothing but the partition
+    column is asked for, so the row counts come from the files' footers."""
+    none = F.lit(0).cast("bigint")
+    counted = rows.groupBy("cd_empresa").agg(F.count("*").alias("n_before")).join(modes, "cd_empresa", "left")
+    return counted.select("cd_empresa", "ds_mode", "n_before", none.alias("n_batch"), none.alias("n_inserted"),
+                          none.alias("n_matched"), none.alias("n_removed"), F.col("n_before").alias("n_after"))
+
+
+def load_history(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
+    """Every load of a tenant table, numbered from 1, with each tenant's rows before
+    and after it, as the loads themselves recorded them."""
+    path = table_path(warehouse, f"load_audit/{spec.name}")
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(path)
+    # One row for each load and tenant.
+    number = F.dense_rank().over(Window.orderBy("dt_load"))
+    return (audit.withColumn("nr_load", number).where((F.col("n_before") > 0) | (F.col("n_after") > 0))
+            .select("nr_load", "cd_empresa", "ds_mode", "n_before", "n_after"))
+
+
 def new_keys(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Batch rows whose key is not in the table yet, first per key by the
     table's order: what an insert-only load appends."""
@@ -219,23 +262,6 @@ def _insert_by_mode(spark: SparkSession, path: str, target: DataFrame, batch: Da
         .partitionBy("cd_empresa").parquet(path)
 
 
-def _apply_modes(target: DataFrame, batch: DataFrame, modes: DataFrame,
-                 spec: TableSpec) -> DataFrame:
-    if spec.update_cols:
-        return apply_tenant_modes(target, batch, modes, spec.keys, spec.update_cols)
-    # Insert-ignore tables: merge tenants keep existing rows, replace tenants reload.
-    b = batch.join(modes, "cd_empresa", "left")
-    b_replace = b.where(F.col("ds_mode") == "replace").drop("ds_mode")
-    b_merge = b.where(F.coalesce(F.col("ds_mode"), F.lit("merge")) != "replace").drop("ds_mode")
-    touched = b.select("cd_empresa").distinct()
-    merging = b_merge.select("cd_empresa").distinct()
-    untouched = target.join(touched, "cd_empresa", "left_anti")
-    merged = spec.merge(target.join(merging, "cd_empresa", "left_semi"),
-                        b_merge.select(*target.columns))
-    return (untouched.unionByName(spec.merge(target.limit(0), b_replace.select(*target.columns)))
-            .unionByName(merged).select(*target.columns))
-
-
 def replace_tenant_rows(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
                         tenants: Sequence[int], allow_empty: bool = False) -> None:
     """Replace the named tenants' rows by ``batch``; other tenants stay as they are.
@@ -248,9 +274,9 @@ def replace_tenant_rows(spark: SparkSession, warehouse: str, spec: TableSpec, ba
     result = result.join(named, "cd_empresa", "left_semi")
     with_rows = {r[0] for r in batch.select("cd_empresa").distinct().collect()}
     emptied = [t for t in tenants if t not in with_rows] if allow_empty else []
-    staging = new_run_dir(spark, f"staging-{spec.name}")
-    write_tenant_partitions(spark, result.select(*spec.schema.names), path, staging,
-                            emptied=emptied)
+    with staging_folder(spark, f"staging-{spec.name}") as staging:
+        write_tenant_partitions(spark, result.select(*spec.schema.names), path, staging,
+                                emptied=emptied)
 
 
 def _fresh_warehouse(spark: SparkSession) -> str:
@@ -290,31 +316,44 @@ def patients_refresh(spark: SparkSession, source_dir: str, warehouse: str | None
 
 # -- whole tables -------------------------------------------------------------------
 
-def upsert_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame) -> None:
-    """Merge ``batch`` into a keyed table; the table is never cleared."""
-    batch, rejected = stage_batch(spark, batch, spec, new_run_dir(spark, f"load-{spec.name}"))
-    quarantine(spark, warehouse, spec.name, rejected)
-    path = table_path(warehouse, spec.name)
-    if table_exists(spark, path) and spec.insert_only:
-        new_keys(read_table(spark, warehouse, spec), batch, spec).write.mode("append").parquet(path)
-    elif table_exists(spark, path):
-        _write_whole(spark, spec.merge(read_table(spark, warehouse, spec), batch), warehouse,
-                     spec, staged=True)
-    else:
-        _write_whole(spark, spec.merge(batch.limit(0), batch), warehouse, spec, staged=False)
-
-
-def replace_whole_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
-                        allow_empty: bool = False) -> None:
-    """Replace the table by ``batch``, bound by name to the table schema. An
-    empty batch leaves the old table unless ``allow_empty``."""
-    staging = new_run_dir(spark, f"staging-{spec.name}")
-    batch.to(spec.schema).write.parquet(staging)
-    staged = spark.read.schema(spec.schema).parquet(staging)
-    # The batch is computed once; the emptiness probe reads the staged copy.
-    if not allow_empty and staged.isEmpty():
-        return
-    _write_whole(spark, staged, warehouse, spec, staged=False)
+def upsert_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
+                 load: str = FULL_LOAD, keys_per_range: int = KEYS_PER_RANGE) -> None:
+    """Merge ``batch`` into a keyed table; the table is never cleared. Insert-only
+    tables get their new keys appended. Others are read and rewritten only in the
+    key ranges that the batch touches. ``keys_per_range`` is the table's for good."""
+    with staging_folder(spark, f"load-{spec.name}") as run:
+        batch, rejected = stage_batch(spark, batch, spec, run)
+        quarantine_null_keys(spark, warehouse, spec, rejected, load)
+        path = table_folder(spark, warehouse, spec)
+        exists = table_exists(spark, path)
+        if spec.insert_only:
+            new_keys(read_table(spark, warehouse, spec), batch, spec).write.mode("append").parquet(path)
+            return
+
+        key_range = F.floor(F.col(spec.range_of) / keys_per_range).alias(KEY_RANGE)
+        if not exists:  # nothing to merge with
+            (batch.select("*", key_range).hint("rebalance", KEY_RANGE)
+             .write.partitionBy(KEY_RANGE).parquet(path))
+            return
+        touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+        stored = spark.read.schema(T.StructType([*spec.schema, T.StructField(KEY_RANGE, T.LongType())])).parquet(path)
+        target = stored.where(F.col(KEY_RANGE).isin(touched)).select(*spec.schema.names)
+        merged = spec.merge(target, batch).select("*", key_range).hint("rebalance", KEY_RANGE)
+        write_tenant_partitions(spark, merged, path, f"{run}/result", KEY_RANGE)
+
+
+def reload_table(spark: SparkSession, warehouse: str, spec: TableSpec, batch: DataFrame,
+                 load: str = FULL_LOAD) -> None:
+    """Clear a table without a key, then append ``batch``, repeats kept and columns
+    bound by name. Readers see the old rows until the new ones are complete; an
+    empty batch leaves them."""
+    with staging_folder(spark, f"load-{spec.name}") as staging:
+        batch.to(spec.schema).write.parquet(f"{staging}/batch")
+        staged = spark.read.schema(spec.schema).parquet(f"{staging}/batch")
+        if not staged.isEmpty():  # probed on the staged copy, so the batch runs once
+            folder = new_version(warehouse, spec.name)
+            append_load(staged, folder, load)
+            publish(spark, warehouse, {spec.name: folder})
 
 
 def teleradiology_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -343,26 +382,24 @@ def vaccinations_refresh(spark: SparkSession, source_dir: str, warehouse: str |
     """Rebuild the vaccination-clinic table; returns the table."""
     warehouse = warehouse or _fresh_warehouse(spark)
     src = Sources(spark, source_dir)
-    replace_whole_table(spark, warehouse, VACCINATIONS,
-                        vacc_plan.vaccinations_batch(src, Dimensions(src)))
+    reload_table(spark, warehouse, VACCINATIONS, vacc_plan.vaccinations_batch(src, Dimensions(src)))
     return read_table(spark, warehouse, VACCINATIONS)
 
 
-def load_tickets(spark: SparkSession, warehouse: str, pages: DataFrame) -> None:
+def load_tickets(spark: SparkSession, warehouse: str, pages: DataFrame, load: str = FULL_LOAD) -> None:
     """Clear and reload the tickets and ticket-fields tables from landed pages,
     together; rejected pages and items go to quarantine. A feed without any
     accepted item leaves both tables as they were."""
-    run = new_run_dir(spark, "ticket-items")
-    # Parse the feed once; both tables and the quarantine read the parsed items.
-    tickets_plan.feed_items(pages).write.parquet(run)
-    items = spark.read.parquet(run)
-    quarantine(spark, warehouse, TICKETS.name, tickets_plan.rejected_from_checked(pages, items))
-    accepted = items.where(F.col("ds_reason").isNull()).select(*tickets_plan.ITEM_ORDER, "item.*")
-    if accepted.isEmpty():
-        return
-    _write_whole(spark, tickets_plan.tickets_from_items(accepted), warehouse, TICKETS, False)
-    _write_whole(spark, tickets_plan.ticket_fields_from_items(accepted), warehouse,
-                 TICKET_FIELDS, False)
+    with staging_folder(spark, "ticket-items") as run:
+        # Parse the feed once; both tables and the quarantine read the parsed items.
+        tickets_plan.feed_items(pages).write.parquet(run)
+        items = spark.read.parquet(run)
+        quarantine(spark, warehouse, TICKETS.name, tickets_plan.rejected_from_checked(pages, items), load)
+        accepted = items.where(F.col("ds_reason").isNull()).select(*tickets_plan.ITEM_ORDER, "item.*")
+        if not accepted.isEmpty():
+            replace_together(spark, warehouse, {
+                TICKETS.name: tickets_plan.tickets_from_items(accepted).to(TICKETS.schema),
+                TICKET_FIELDS.name: tickets_plan.ticket_fields_from_items(accepted).to(TICKET_FIELDS.schema)})
 
 
 def tickets_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None
@@ -385,9 +422,8 @@ def ticket_fields_refresh(spark: SparkSession, source_dir: str, warehouse: str |
 
 def _quarantined(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     warehouse = _fresh_warehouse(spark)
-    path = table_path(warehouse, f"quarantine/{name}")
-    rows.withColumn("dt_load", F.localtimestamp().cast("timestamp_ntz")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quarantine(spark, warehouse, name, rows, FULL_LOAD)
+    return read_quarantine(spark, warehouse, name)
 
 
 def visits_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
