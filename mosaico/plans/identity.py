@@ -12,30 +12,19 @@ over the one name column; everything else is DataFrame work.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from mosaico.functions.columns import cpf_digits
+from mosaico.functions.columns import cpf_digits, decode_with_default
+from mosaico.functions.labels import MARITAL_DEFAULT, MARITAL_STATUS
 from mosaico.operators.dims import Dimensions
 from mosaico.operators.graph import connected_components
 from mosaico.plans.visits import visits_batch
 from mosaico.sources.tables import Sources
 
 
-def normalise_name(name: str | None) -> str | None:
-    """Trimmed, lower-cased, accents removed, runs of white space made one space."""
-    if name is None:
-        return None
-    s = unicodedata.normalize("NFD", name.strip().lower())
-    s = "".join(ch for ch in s if unicodedata.category(ch) != "Mn")
-    return re.sub(r"\s+", " ", s).strip()
-
-
 def normalised_name(names):
     """Column of normalised names, computed by a vectorised pandas UDF.
 
@@ -109,3 +98,33 @@ def person_visit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("n_visits"), F.count_distinct("cd_empresa").alias("n_tenants"),
         F.count_distinct("ds_source", "cd_paciente").alias("n_records"),
         F.min("dt_data").alias("first_visit"), F.max("dt_data").alias("last_visit"))
+
+
+DETAILS = ("ds_paciente", "dt_nascimento", "cpf", "ds_sexo", "ds_civil", "nr_peso", "nr_altura",
+           "ds_cidade", "ds_estado", "ds_profissao")
+
+
+def person_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person. Each detail comes from the record visited last that has
+    it, so a row may combine several records; ``conflict`` marks persons whose
+    records disagree on the tax id or the birth date.
+
+    Every detail is the minimum of (rank, value) over the person's records, which
+    Spark combines before it shuffles, however many records a person has."""
+    src = Sources(spark, source_dir)
+    key = ["ds_source", "cd_paciente"]
+    last = (src.visits.where(F.col("cd_paciente").isNotNull()).groupBy(*key)
+            .agg(F.max(F.unix_date("dt_data")).alias("last_visit")))
+    records = (src.patients.withColumn("cpf", cpf_digits("ds_cpf")).select(*key, *DETAILS).distinct()
+               .join(last, key, "left")
+               .join(identity_clusters(src.patients).drop("cluster_size"), key))
+    rank = [F.col("last_visit").isNull().alias("never"), (-F.col("last_visit")).alias("latest"), *key]
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct(*rank, F.col(c).alias("value"))))["value"]
+    differs = lambda c: F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    found = records.groupBy("cluster_source", "cluster_id").agg(
+        F.count("*").alias("n_records"), *[first(c).alias(c) for c in DETAILS],
+        (differs("cpf") | differs("dt_nascimento")).alias("conflict"))
+    return found.select(
+        "cluster_source", "cluster_id", "n_records", "ds_paciente", "dt_nascimento", F.col("cpf").alias("ds_cpf"),
+        "ds_sexo", decode_with_default("ds_civil", MARITAL_STATUS, MARITAL_DEFAULT).alias("ds_civil"),
+        "nr_peso", "nr_altura", "ds_cidade", "ds_estado", "ds_profissao", "conflict")

@@ -44,3 +44,26 @@ WHERE pos BETWEEN 501 AND 1000
 
 # Streaming the payments extracts in any split ends with exactly the batch load.
 LEDGER_STREAM_UPSERT = LEDGER_REFRESH
+
+PAYER_RECEIVABLES = """
+WITH c AS (SELECT * FROM codes WHERE ds_source = 'A'),
+payers AS (SELECT * FROM c WHERE ds_kind = 'fornecedor'
+           AND cd_code IN (SELECT cd_parent FROM c WHERE ds_kind = 'plano')),
+moves AS (
+  SELECT pl.cd_parent AS cd_fornecedor, strftime(v.dt_data, '%Y-%m') AS month,
+    coalesce(e.nr_vl_convenio, 0) AS billed, 0 AS received
+  FROM (SELECT DISTINCT * FROM exams WHERE ds_source = 'A') e
+  JOIN (SELECT DISTINCT cd_atendimento, dt_data FROM visits WHERE ds_source = 'A') v USING (cd_atendimento)
+  JOIN c pl ON pl.ds_kind = 'plano' AND pl.cd_code = e.cd_plano
+  UNION ALL
+  SELECT l.cd_fornecedor, strftime(p.dt_realizacao, '%Y-%m'), 0, coalesce(p.nr_realizado, 0)
+  FROM payments p JOIN ledger_entries l USING (cd_lancamento)
+  JOIN c ct ON ct.ds_kind = 'conta' AND ct.cd_code = l.cd_conta
+  JOIN c g ON g.ds_kind = 'grupo' AND g.cd_code = ct.cd_parent
+  JOIN c em ON em.ds_kind = 'empresa' AND em.cd_code = l.cd_empresa
+  WHERE p.dt_realizacao IS NOT NULL AND g.sn_flag IS DISTINCT FROM true),
+m AS (SELECT cd_fornecedor, month, sum(billed) AS billed, sum(received) AS received FROM moves GROUP BY ALL)
+SELECT m.cd_fornecedor, month, ds_label, billed, received,
+  (SELECT sum(x.billed - x.received) FROM m x WHERE x.cd_fornecedor = m.cd_fornecedor AND x.month <= m.month)
+FROM m JOIN payers ON payers.cd_code = m.cd_fornecedor
+"""

@@ -63,15 +63,6 @@ SOURCES: dict[str, T.StructType] = {
     "ticket_pages": _schema("page int, dt_fetch timestamp_ntz, body string"),
 }
 
-# Identity of a source record: rows equal in these columns are copies.
-SOURCE_KEYS: dict[str, tuple[str, ...]] = {
-    "patients": ("ds_source", "cd_paciente"),
-    "visits": ("ds_source", "cd_atendimento"),
-    "exams": ("ds_source", "cd_exame"),
-    "physicians": ("ds_source", "cd_medico"),
-    "codes": ("ds_source", "ds_kind", "cd_code"),
-}
-
 VISITS_OUT = _schema(
     "cd_atendimento bigint, dt_data date, dt_hora int, nr_controle bigint, dt_agendamento string, "
     "cd_empresa int, ds_executante string, ds_aviso string, entrada timestamp_ntz, "
