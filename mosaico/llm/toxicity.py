@@ -9,6 +9,10 @@ words, and the document is toxic if any sentence is (noisy-or):
 The model is fitted to document labels through that formula, so the blame ends
 up on the sentences that carry it, and scoring a text also locates them.
 
+A harmless sentence still has a small probability, and thousands of them would add up
+to a toxic document. So a score joins only the sentences above ``FLOOR``. Texts with
+none are ranked by the formula over all sentences, below every text that has one.
+
 Features of a word are the word itself and its first four and five letters,
 which tie inflected forms together. The model holds the features whose share of
 the toxic texts in the training sample exceeds their share of the others most
@@ -33,6 +37,7 @@ MAX_FEATURES = 2000
 MIN_Z = 3.0
 SAMPLE_ROWS = 4000
 CACHED_WORDS = 500_000
+FLOOR = 0.05
 
 
 def word_features(word: str) -> list[str]:
@@ -79,6 +84,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def noisy_or(p: np.ndarray) -> float:
+    return float(1 - np.prod(1 - p))
+
+
+def document_score(p: np.ndarray) -> float:
+    """A text's toxicity from the probabilities of its sentences, however many."""
+    telling = p[p >= FLOOR]
+    return noisy_or(telling) if len(telling) else FLOOR * noisy_or(p)
+
+
 def telling_features(clean: Counter[str], toxic: Counter[str], n_clean: int,
                      n_toxic: int) -> list[str]:
     """Features that mark toxic texts, from the number of texts that hold each."""
@@ -174,6 +189,6 @@ def score(text: Column, model: ToxicityModel, locate: float = 0.5) -> Column:
             spans, p = model.sentences(text)
             found = [{"start": spans[i][0], "end": spans[i][1], "score": float(p[i])}
                      for i in np.flatnonzero(p >= locate)]
-            rows.append((float(1 - np.prod(1 - p)), found))
+            rows.append((document_score(p), found))
         return pd.DataFrame(rows, columns=["score", "toxic_sentences"])
     return of(text)

@@ -1,8 +1,11 @@
 """A sharded WARC archive of crawled pages, written and read by Spark tasks.
 
-Pages are dealt to shards by ranges of their id and sorted within a shard, so
-the same pages always give the same files, byte for byte, whatever the cluster
-looks like. A shard rolls to a new file when the compressed size passes a limit.
+Pages are dealt to shards by ranges of their id and sorted within a shard. The
+ranges are measured: their bounds come from a sample of the ids chosen by hash, so
+shards are about equally large whatever the ids look like, and the same pages always
+give the same files, byte for byte, whatever the cluster looks like. An id that many
+rows share is spread over several shards. A shard rolls to a new file when the
+compressed size passes a limit.
 Headers, record ids and digests are made anew from the page. A page whose
 payload equals that of a page with a smaller id becomes a revisit record, which
 names that page and stores no payload.
@@ -23,16 +26,23 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mosaico.llm.text import cut_lineage
 
-IDS_PER_SHARD = 4096
+SHARD_BYTES = 64 << 20
+MAX_SHARDS = 4096
+SAMPLES_PER_SHARD = 64
 FILE_BYTES = 256 << 20
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "manifest.parquet"
+NO_ID = -(1 << 63)
+RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                     ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
+                     ("payload", pa.binary())])
 
 
 def base32_sha1(data: bytes) -> str:
@@ -71,31 +81,54 @@ def gzip_member(data: bytes) -> bytes:
     return z.compress(data) + z.flush()
 
 
+def shard_bounds(prints: DataFrame, shard_bytes: int) -> list[int]:
+    """Ids that cut ``prints`` (``id``, ``sha1``, and ``n`` bytes) into shards of about
+    equally many rows: bounds of a sample of at most some hundred thousand ids."""
+    total = prints.agg(F.count("*").alias("rows"), F.sum("n").alias("bytes")).first()
+    shards = min(MAX_SHARDS, (total["bytes"] or 0) // shard_bytes + 1)
+    one_in = total["rows"] // (shards * SAMPLES_PER_SHARD) + 1
+    if shards == 1:
+        return []
+    sample = sorted(r[0] for r in prints.where(F.pmod(F.xxhash64("sha1", "id"), F.lit(one_in)) == 0)
+                    .select(F.coalesce("id", F.lit(NO_ID))).collect())
+    return [sample[len(sample) * i // shards] for i in range(1, shards)] if sample else []
+
+
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                   payload_col: str = "html", min_revisit_bytes: int = 0,
-                  ids_per_shard: int = IDS_PER_SHARD, file_bytes: int = FILE_BYTES,
+                  shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES,
                   date: str = DATE) -> DataFrame:
     """Write one record per row of ``pages`` (integer ids) below ``path``, a new
     folder that all executors reach, and return the manifest: ``file``, ``records``, ``bytes``.
 
     A null payload is empty and a null url an empty one. Payloads of at least
     ``min_revisit_bytes`` bytes are stored once. Rows that repeat an id get a
-    record each; those with a null id come first and share a shard. Other columns
-    are not written. An empty table gives an archive without files.
+    record each; those with a null id come first. A shard holds about ``shard_bytes``
+    of payload, more where there would be over ``MAX_SHARDS``. Other columns are not
+    written. An empty table gives an archive without files.
     """
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(url_col, F.lit("")).alias("url"),
                         F.encode(F.coalesce(payload_col, F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
     # Which pages repeat an earlier one is settled on digests alone; payloads
     # are shuffled once, and meet the answer inside their shard.
-    prints = cut_lineage(rows.select("id", "sha1", F.octet_length("payload").alias("n"))
-                         .where(F.col("n") >= min_revisit_bytes).drop("n"))
+    prints = cut_lineage(rows.select("id", "sha1", F.octet_length("payload").alias("n")))
+    bounds = shard_bounds(prints, shard_bytes)
+    prints = prints.where(F.col("n") >= min_revisit_bytes).drop("n")
     first = prints.groupBy("sha1").agg(F.min("id").alias("first_id"))
     notes = prints.join(first, "sha1").distinct().select(
         "id", F.lit("").alias("url"), F.lit(None).cast("binary").alias("payload"), "sha1",
         "first_id", F.lit(0).alias("kind"))
     both = notes.unionByName(rows.select("*", F.lit(None).cast("bigint").alias("first_id"), F.lit(1).alias("kind")))
-    both = both.withColumn("shard", F.coalesce(F.floor(F.col("id") / ids_per_shard), F.lit(-1)))
+    # An id between two bounds has one shard; one that is a bound may have several.
+    known = F.coalesce("id", F.lit(NO_ID))
+    below, upto = (F.size(F.filter(F.lit(bounds).cast("array<bigint>"), keep)) for keep in
+                   (lambda b: b < known, lambda b: b <= known))
+    both = (both.withColumn("shard", below + F.pmod(F.xxhash64("sha1"), upto - below + 1))
+            .repartition("shard").sortWithinPartitions("shard", "id", "sha1", "kind", "url")
+            # Ids travel as text: pandas would turn numbers beside nulls into fractions.
+            .select("shard", "kind", F.col("id").cast("string"), "url", "payload", "sha1",
+                    F.col("first_id").cast("string")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(path)
@@ -113,15 +146,15 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         attempt = f"{uuid.uuid4().hex}.tmp"
         for batch in batches:
             for r in batch.itertuples(index=False):
-                page = None if pd.isna(r.id) else int(r.id)
+                page = r.id
                 if r.kind == 0:
-                    note = (page, r.sha1, None if pd.isna(r.first_id) else int(r.first_id))
+                    note = (page, r.sha1, r.first_id)
                     continue
                 if r.shard != shard or size >= file_bytes:
                     yield from close()
                     part = part + 1 if r.shard == shard else 0
                     shard, records, size = r.shard, 0, 0
-                    name = f"pages-{int(shard):012d}-{part:05d}.warc.gz"
+                    name = f"pages-{shard:05d}-{part:05d}.warc.gz"
                     out = store.open_output_stream(f"{root}/{name}.{attempt}", compression=None)
                 refers_to = None
                 if note is not None and note[:2] == (page, r.sha1):
@@ -139,9 +172,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     spark = pages.sparkSession
     fs_, root_ = fs.FileSystem.from_uri(path)
     fs_.create_dir(root_, recursive=True)
-    (both.repartition("shard").sortWithinPartitions("shard", "id", "sha1", "kind", "url")
-     .mapInPandas(write, "file string, records bigint, bytes bigint")
-     .write.parquet(f"{path}/{MANIFEST}"))
+    both.mapInPandas(write, "file string, records bigint, bytes bigint").write.parquet(f"{path}/{MANIFEST}")
     return spark.read.parquet(f"{path}/{MANIFEST}")
 
 
@@ -167,11 +198,10 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
     ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload`` (null for
     revisits, or when not asked for). A response whose payload does not have its
     digest raises an error."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(path)
-        names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
         number = lambda x: int(x) if x else None
-        for file in (f for batch in batches for f in batch["file"]):
+        for file in (f for batch in batches for f in batch["file"].to_pylist()):
             rows, held = [], 0
             with store.open_input_stream(f"{root}/{file}", compression=None) as stream:
                 for h, block in read_records(stream):
@@ -186,15 +216,15 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
                                  payload if response and with_payload else None))
                     held += len(payload) * with_payload
                     if len(rows) >= 10_000 or held >= 64 << 20:
-                        yield frame(rows, names)
+                        yield records(rows)
                         rows, held = [], 0
-            yield frame(rows, names)
+            yield records(rows)
 
-    def frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+    def records(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(RECORDS.names, row)) for row in rows], RECORDS)
 
     files = spark.read.parquet(f"{path}/{MANIFEST}").select("file")
     # A task for each file: Spark would join the few names into one partition.
-    return files.repartition(max(1, files.count())).mapInPandas(
+    return files.repartition(max(1, files.count())).mapInArrow(
         read, "page_id bigint, url string, record_type string, refers_to bigint, "
               "payload_digest string, payload_bytes bigint, payload binary")

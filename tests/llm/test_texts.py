@@ -51,11 +51,17 @@ def test_toxic_sentences_are_learnt_from_documents():
     right = 0
     for t, y in zip(texts[600:], labels[600:]):
         spans, p = model.sentences(t)
-        right += (1 - np.prod(1 - p) >= 0.5) == y
+        right += (toxicity.document_score(p) >= 0.5) == y
         if y:
             start, end = spans[int(np.argmax(p))]
             assert "zorgel" in t[start:end]
     assert right >= 290
+    # Length alone makes no text toxic, and hides no toxic sentence.
+    long = [" ".join(word() for _ in range(8)) for _ in range(10_000)]
+    assert toxicity.document_score(model.sentences(". ".join(long))[1]) < 0.5
+    long[7000] = long[7000] + " zorgel"
+    spans, p = model.sentences(". ".join(long))
+    assert toxicity.document_score(p) >= 0.5 and int(np.argmax(p)) == 7000
     assert len(toxicity.fit(["one kind"] * 5, [0] * 5).sentences(None)[1]) == 0
 
 
@@ -101,6 +107,31 @@ def test_archive_round_trip(spark, scratch):
     assert warc.read_archive(spark, f"{scratch}/none").count() == 0
 
 
+def test_archive_of_odd_ids(spark, scratch):
+    r = random.Random(8)
+    ids = [r.randint(-2**62, 2**62) for _ in range(600)] + [2**53 + 1, 2**53 + 2, None, None] + [77] * 200
+    texts = [r.choice(["same", "again"]) if r.random() < 0.2 else f"page {i}" for i in range(len(ids))]
+    pages = spark.createDataFrame([(i, "u", t) for i, t in zip(ids, texts)], "page_id long, url string, html string")
+    manifest = warc.write_archive(pages.repartition(5), scratch, shard_bytes=500).collect()
+    assert sum(m.records for m in manifest) == len(ids) and 5 <= len(manifest) <= 20
+    assert max(m.records for m in manifest) < 200
+    got = warc.read_archive(spark, scratch).collect()
+    key = lambda i: (i is not None, i)
+    assert sorted((r.page_id for r in got), key=key) == sorted(ids, key=key)
+    smallest = {}
+    for i, t in zip(ids, texts):
+        if i is not None:
+            smallest[t] = min(i, smallest.get(t, i))
+    digest = {warc.base32_sha1(t.encode()): t for t in texts}
+    for row in got:
+        first = smallest.get(digest[row.payload_digest])
+        if row.record_type == "response":
+            assert bytes(row.payload).decode() == digest[row.payload_digest] and row.page_id == first
+        else:
+            assert row.refers_to == first
+    assert sum(r.record_type == "response" for r in got) == len(set(texts))
+
+
 def test_token_totals_follow_signed_batches(spark, scratch):
     ddl = "doc_id long, source string, lang string, tokenizer string, tokens long"
     old = spark.createDataFrame([(1, "a", "en", "t", 5), (2, "a", "en", "t", 7), (3, None, "en", "t", 2)], ddl)
