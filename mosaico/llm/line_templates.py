@@ -10,6 +10,10 @@ rest are variable fields. Lines with the same constants share a template. Freque
 is compared within a line only, so neither the size of the corpus nor other
 templates in the leaf turn the values of a field into constants.
 
+In a short line any word may be the content: sentences that differ in one word are no
+boilerplate. So a line with fewer than ``MIN_CONSTANTS`` constants may vary only in
+tokens with digits, and all its other tokens are constants.
+
 Digits are masked in lines that consist mostly of tokens without any. In others,
 like the rows of a table, numbers are the content and compared as they are.
 
@@ -26,11 +30,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mosaico.llm.text import cut_lineage
+from mosaico.llm.text import cut_lineage, free_names
 
 LEADING = 3
 MIN_DOCS = 5
 CONSTANT_SHARE = 0.8
+MIN_CONSTANTS = 8
+SALTS = 16
 
 
 def leaf_of(line: Column) -> Column:
@@ -60,22 +66,29 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = seen.groupBy("leaf", "line").agg(F.count("*").alias("docs"))
     busy = (counts.groupBy("leaf").agg(F.sum("docs").alias("docs"))
             .where(F.col("docs") >= min_docs).select("leaf"))
-    # One text for each different line of a busy leaf.
-    texts = lines.join(cut_lineage(busy), "leaf").groupBy("leaf", "line").agg(
-        F.count("*").alias("docs"), F.first("text").alias("text"))
+    # One text for each different line of a busy leaf. The lines of a leaf are spread
+    # over several tasks, as one may hold any share of them.
+    busy = cut_lineage(busy).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    texts = (lines.withColumn("salt", F.pmod("line", F.lit(SALTS)).cast("int")).join(busy, ["leaf", "salt"])
+             .groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.first("text").alias("text")))
+    # How many tokens have to be constant; the product may lie just above a whole number.
+    needed = F.greatest(F.ceil(F.col("n") * constant_share - 1e-9), F.lit(1)).cast("int")
+    fixed = lambda token: (F.col("needed") < MIN_CONSTANTS) & ~token.rlike("[0-9]")
     tokens = cut_lineage(
         texts.select("leaf", "line", "docs", masked_tokens(F.col("text")).alias("tokens"))
-        .select("leaf", "line", "docs", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "token"))
-        .withColumn("token", F.xxhash64("at", "token")).drop("at"))
+        .withColumn("n", F.size("tokens")).withColumn("needed", needed)
+        .select("leaf", "line", "docs", "needed", F.size(F.filter("tokens", fixed)).alias("n_fixed"),
+                F.posexplode("tokens").alias("at", "token"))
+        .select("leaf", "line", "docs", "needed", "n_fixed", fixed(F.col("token")).alias("fixed"),
+                F.xxhash64("at", "token").alias("token")))
     frequent = (tokens.groupBy("leaf", "token").agg(F.sum("docs").alias("times"))
                 .where(F.col("times") >= min_docs))
-    # How many tokens have to be constant; the product may lie just above a whole number.
-    needed = F.greatest(F.ceil(F.col("n") * constant_share - 1e-9), F.lit(1)).cast("int")
-    constants = F.filter("found", lambda x: x["times"] >= F.get("found", needed - 1)["times"])
+    constants = F.filter("found", lambda x: x["fixed"] | (x["times"] >= F.get("found", F.col("needed") - 1)["times"]))
     templates = (tokens.drop("docs").join(frequent, ["leaf", "token"])
-                 .groupBy("leaf", "line", "n")
-                 .agg(F.sort_array(F.collect_list(F.struct("times", "token")), asc=False).alias("found"))
-                 .where(F.size("found") >= needed)
+                 .groupBy("leaf", "line", "needed", "n_fixed")
+                 .agg(F.sort_array(F.collect_list(F.struct("times", "token", "fixed")), asc=False).alias("found"))
+                 .where((F.size("found") >= F.col("needed"))
+                        & (F.size(F.filter("found", lambda x: x["fixed"])) == F.col("n_fixed")))
                  .select("line", F.xxhash64("leaf", constants).alias("template")))
     placed = cut_lineage(seen.select("id", "line").join(templates, "line"))
     recurring = (placed.groupBy("template", "id").agg(F.lit(1).alias("one"))
@@ -95,15 +108,16 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty and its row stays. Rows that repeat an id lose the same lines and count
     as one document; a row with a null id loses none. An empty table stays empty.
     """
+    held, of = free_names(docs, "drops", "drops_of")
     drops = (recurring_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_docs,
                              constant_share)
-             .groupBy("id").agg(F.collect_list("line").alias("_drops"))
-             .withColumnRenamed("id", "_drops_of"))
+             .groupBy("id").agg(F.collect_list("line").alias(held))
+             .withColumnRenamed("id", of))
     lines = F.split(F.col(text_col), "\n", -1)
-    kept = F.filter(lines, lambda x: ~F.array_contains("_drops", F.xxhash64(x)))
-    hit = F.col("_drops").isNotNull()
+    kept = F.filter(lines, lambda x: ~F.array_contains(held, F.xxhash64(x)))
+    hit = F.col(held).isNotNull()
     columns = [c for c in docs.columns if c != "lines_dropped"]
-    return (docs.join(drops, F.col(id_col) == F.col("_drops_of"), "left")
+    return (docs.join(drops, F.col(id_col) == F.col(of), "left")
             .select(*[F.when(hit, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c)
                       if c == text_col else F.col(c) for c in columns],
                     F.when(hit, F.size(lines) - F.size(kept)).otherwise(0).alias("lines_dropped")))

@@ -34,3 +34,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reread it and a lost executor repeats none of the work before it."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores in front, so that no column of ``df`` has them."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out

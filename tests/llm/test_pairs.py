@@ -129,3 +129,14 @@ def test_frequent_field_values_stay_fields(spark):
     texts = [(i, f"{line}\nPage views: {i * 37}\n{i} {i + 1} {i * 3} rows") for i, line in enumerate(lines)]
     rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
     assert rows == {i: t if i == 0 else t.split("\n")[2] for i, t in texts}
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_sentences_that_differ_in_a_word_stay(spark, copies):
+    ends = ["market", "garden", "river", "station", "harbour", "church", "school"]
+    words = prose(41, 7 * copies)
+    texts = [(i, f"She went to the {ends[i % 7] if i < 7 else w}\nSold on {i % 28 + 1} March {1990 + i % 30}\n{w}")
+             for i, w in enumerate(words)]
+    docs = table(spark, texts).withColumn("drops", F.lit("x")).withColumn("drops_of", F.lit(1))
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert all(rows[i] == "\n".join(t.split("\n")[::2]) for i, t in texts if i) and rows[0] == texts[0][1]
