@@ -1,18 +1,22 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-A mix is a sequence of slots, each filled with one block of up to ``BLOCK`` words
-of one source. A source's blocks are taken in the order of its shuffled word
-stream, starting again from the first block when the source has been read once,
-until its target is reached to the word. Its slots lie at equal distances over
-the whole mix, so any part of the mix holds every source in close to its share,
-which random draws only reach on average. Multiples of the golden ratio shift the
-sources against each other, so that small sources don't meet in one place.
-
-The place of a slot follows from its number and the source's target alone: the
-schedule grows with the corpus, and no slots are ranked or looked up. Only ids
-and sizes move between machines, never texts. A source's stream is laid out in
-two steps (totals of hash ranges, then rows within a range), so no task needs a
-whole source.
+A mix is a sequence of slots, each filled with one block of up to ``BLOCK`` words of
+one source.
+
+1. Van der Corput points (0, 1/2, 1/4, 3/4, 1/8, ...) are mapped through the sources'
+   cumulative weights: point number ``i`` gives slot ``i`` to the source in whose
+   interval it falls. Such points fill every interval evenly, so any part of the mix
+   holds every source in close to its share; random draws only reach that on average.
+   There are as many points as the corpus needs: each source gets at least as many as
+   it has blocks to place, and leaves out evenly what is too many.
+2. The slots of a source are ranked in their order, in two steps: totals of slot
+   ranges, then ranks within a range.
+3. The slot of rank ``n`` is joined with block ``n`` of the source's shuffled word
+   stream, which starts again from the first block when it has been read once. The last
+   block is cut so that the target is reached to the word.
+
+Only ids and sizes move between machines, never texts. A source's stream is laid out
+in two steps as well, so no task needs a whole source.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from pyspark.sql import functions as F
 from mosaico.llm.text import cut_lineage, single_spaced
 
 BLOCK = 100
-GOLDEN = 0.6180339887498949
 RANGE_BITS = 12
+SLOT_RANGE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -75,6 +79,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
         "cap", F.max("level").over(everything) * F.col("weight"))).drop("weight", "cap", "level")
 
 
+def place_slots(targets: DataFrame, slot_range: int = SLOT_RANGE) -> DataFrame:
+    """The schedule of a mix: ``place`` (from 0 to 1) of every ``slot`` (from 0) of every
+    ``stream``. ``targets`` has one row per stream with its number of ``slots``."""
+    total = targets.agg(F.sum("slots")).first()[0] or 0
+    bits = max(1, (total - 1).bit_length())
+    # A stream's interval holds ``points`` of the 2 ** bits points, from ``first`` on.
+    spread = 2 ** bits / max(total, 1)
+    points = F.greatest(F.col("slots"), F.floor(F.col("slots") * (spread * (1 - 1e-9)))).cast("bigint")
+    earlier = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, -1)
+    intervals = (targets.where(F.col("slots") > 0).select("stream", "slots", points.alias("points"))
+                 .withColumn("first", F.coalesce(F.sum("points").over(earlier), F.lit(0))))
+    chunk = F.explode(F.sequence(F.lit(0), F.expr(f"(points - 1) div {slot_range}")))
+    last = F.least((F.col("chunk") + 1) * slot_range, F.col("points")) - 1
+    drawn = (intervals.withColumn("chunk", chunk).repartition("stream", "chunk")
+             .withColumn("point", F.explode(F.sequence(F.col("chunk") * slot_range, last)))
+             .withColumn("point", F.col("first") + F.col("point")))
+    # Where a point comes in the sequence is its binary fraction read backwards.
+    turn = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("bigint")
+    drawn = drawn.select("stream", "slots", "points", turn.alias("turn")).withColumn(
+        "range", F.expr(f"turn div {slot_range}"))
+
+    before = Window.partitionBy("stream").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (drawn.groupBy("stream", "range").agg(F.count("*").alias("n"))
+              .select("stream", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    inside = F.row_number().over(Window.partitionBy("stream", "range").orderBy("turn"))
+    ranked = (drawn.withColumn("inside", inside).join(ranges, ["stream", "range"])
+              .withColumn("rank", F.col("before") + F.col("inside") - 1))
+    share = lambda rank: F.expr(f"(cast({rank} as decimal(18,0)) * cast(slots as decimal(18,0))) div points")
+    return (ranked.withColumn("slot", share("rank")).where(F.col("slot") < share("rank + 1"))
+            .select("stream", "slot", (F.col("turn") / 2 ** bits).alias("place")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: Sequence[float] = (3, 1, 2),
                 share: float = 1.5, max_passes: int = 2, block: int = BLOCK) -> Mix:
@@ -95,9 +131,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ranges = rows.groupBy("stream", "source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("stream", "source").agg(F.sum("range_size").alias("source_size"))
-    turn = F.row_number().over(Window.orderBy("stream")) * GOLDEN
-    targets = cut_lineage(source_targets(sizes, weights, share, max_passes)
-                          .withColumn("shift", turn - F.floor(turn)))
+    # ``wanted`` words of the repeated stream fill ``slots`` slots, ``blocks`` in a whole pass.
+    slots = F.expr(f"wanted div source_size * blocks + (wanted % source_size + {block - 1}) div {block}")
+    targets = cut_lineage(
+        source_targets(sizes, weights, share, max_passes)
+        .withColumn("wanted", F.greatest(F.round("target"), F.lit(1.0)).cast("bigint"))
+        .withColumn("blocks", F.expr(f"(source_size + {block - 1}) div {block}"))
+        .withColumn("slots", F.when((F.col("source_size") > 0) & (F.col("target") > 0), slots).otherwise(0)))
 
     earlier = (Window.partitionBy("stream").orderBy("range")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -109,15 +149,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents = cut_lineage(
         rows.join(ranges, ["stream", "range"])
         .withColumn("start", F.col("range_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .select("id", "source", "size", "source_size", "target", "stream", "start", "shift"))
+        .select("id", "source", "size", "source_size", "target", "stream", "start", "wanted", "blocks"))
 
-    # ``wanted`` words of the repeated stream fill ``slots`` slots, ``blocks`` in a whole pass.
-    wanted = F.greatest(F.round("target"), F.lit(1.0)).cast("bigint")
     pieces = (documents.where((F.col("size") > 0) & (F.col("target") > 0))
-              .withColumn("wanted", wanted)
-              .withColumn("blocks", F.expr(f"(source_size + {block - 1}) div {block}"))
-              .withColumn("slots", F.expr(f"wanted div source_size * blocks"
-                                          f" + (wanted % source_size + {block - 1}) div {block}"))
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
               .withColumn("end", F.least(F.col("start") + F.col("size"),
                                          F.col("wanted") - F.col("pass") * F.col("source_size")))
@@ -125,12 +159,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("block", F.explode(F.sequence(F.expr(f"start div {block}"),
                                                         F.expr(f"(end - 1) div {block}"))))
               .withColumn("from", F.greatest(F.col("start"), F.col("block") * block))
-              .withColumn("to", F.least(F.col("end"), (F.col("block") + 1) * block)))
-    slot = F.col("pass") * F.col("blocks") + F.col("block")
-    schedule = pieces.select(((slot + F.col("shift")) / F.col("slots")).alias("place"), "stream", "start", "id",
-                             (F.col("from") - F.col("start")).alias("first_word"),
-                             (F.col("to") - F.col("from")).alias("n_words"))
-    return Mix(documents.drop("shift"), schedule)
+              .withColumn("to", F.least(F.col("end"), (F.col("block") + 1) * block))
+              .withColumn("slot", F.col("pass") * F.col("blocks") + F.col("block")))
+    schedule = pieces.join(place_slots(targets), ["stream", "slot"]).select(
+        "place", "stream", "start", "id", (F.col("from") - F.col("start")).alias("first_word"),
+        (F.col("to") - F.col("from")).alias("n_words"))
+    return Mix(documents.drop("wanted", "blocks"), schedule)
 
 
 def words_taken(mix: Mix) -> DataFrame:

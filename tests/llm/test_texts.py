@@ -190,3 +190,16 @@ def test_small_sources_meet_their_target_in_a_large_corpus(spark):
     half = F.sum(F.when(F.col("place") < 0.5, F.col("n_words")))
     row = mix.schedule.agg(half.alias("half"), F.sum("n_words").alias("whole"), F.max("place").alias("last")).first()
     assert abs(row.half - row.whole / 2) <= 200 and row.last < 1
+
+
+def test_every_part_of_the_schedule_holds_all_streams_in_their_share(spark):
+    slots = {"a": 700, "b": 100, "c": 1, "d": 0, "e": 333}
+    targets = spark.createDataFrame(list(slots.items()), "stream string, slots long")
+    rows = mixing.place_slots(targets, slot_range=64).collect()
+    assert sorted((r.stream, r.slot) for r in rows) == sorted((s, i) for s, n in slots.items() for i in range(n))
+    assert len({r.place for r in rows}) == len(rows) and all(0 <= r.place < 1 for r in rows)
+    for r in rows:  # slots follow their order, and none is far from its even place
+        assert abs(r.slot - r.place * slots[r.stream]) < 6
+    by_stream = sorted((r.stream, r.place, r.slot) for r in rows)
+    assert all(a[2] < b[2] for a, b in zip(by_stream, by_stream[1:]) if a[0] == b[0])
+    assert mixing.place_slots(targets.limit(0)).count() == 0
