@@ -2,13 +2,16 @@
 
 A passage is looked for in windows of its own length:
 
-1. A window can only resemble an item if the two share a shingle (five words),
+1. A window can only resemble an item if the two share most shingles (five words),
    and a shared shingle says where the window starts. So windows are laid where
    a run of shared shingles begins; text that shares none with the benchmark
-   goes no further and is never shuffled.
+   goes no further and is never shuffled. Shingles that several items hold count
+   only if they are among the item's rarer half, of which a similar window holds
+   some too. A phrase that thousands of items share thus lays no window for each.
 2. Windows and items get a 64-bit SimHash of their shingles. Item fingerprints
-   are indexed by 16 blocks of four bits. Fingerprints that differ in at most
-   15 bits agree in one block, so looking up all blocks misses none of them.
+   are indexed by 32 blocks of two bits. Fingerprints that differ in at most
+   31 bits agree in one block, so looking up all blocks misses none of them. Texts
+   of the required similarity differ in about ten bits.
 3. What the lookup finds is measured exactly: shared shingles over all
    shingles, each weighted by how often it occurs.
 
@@ -17,14 +20,14 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mosaico.llm.text import cut_lineage, single_spaced
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS = 16
+BLOCKS = 32
 RADIUS = BLOCKS - 1
 MAX_BROADCAST_SHINGLES = 1_000_000
 
@@ -64,6 +67,23 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def telling_shingles(items: DataFrame) -> DataFrame:
+    """The shingles that lay windows: ``item_key``, ``length`` (the item's shingles),
+    ``offset``, ``shingle``, and ``previous``, the one before if it lays windows too."""
+    shingles = items.select("item_key", F.size("wanted").alias("length"),
+                            F.posexplode("wanted").alias("offset", "shingle"))
+    holders = (shingles.select("shingle", "item_key").distinct()
+               .groupBy("shingle").agg(F.count("*").alias("holders")))
+    item = Window.partitionBy("item_key")
+    rarity = F.row_number().over(item.orderBy("holders", "shingle", "offset"))
+    kept = (shingles.join(holders, "shingle").withColumn("rarity", rarity)
+            .where((F.col("holders") == 1) | (2 * F.col("rarity") <= F.col("length") + 1)))
+    before = F.lag(F.struct("offset", "shingle")).over(item.orderBy("offset"))
+    return kept.withColumn("before", before).select(
+        "item_key", "length", "offset", "shingle",
+        F.when(F.col("before.offset") == F.col("offset") - 1, F.col("before.shingle")).alias("previous"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
@@ -83,10 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .where(F.size("wanted") > 0).distinct()
         .withColumn("wanted_print", simhash(F.col("wanted")))
         .withColumn("item_key", F.xxhash64("item", "wanted")))
-    starts = cut_lineage(
-        items.select("item_key", F.size("wanted").alias("length"), "wanted",
-                     F.posexplode("wanted").alias("offset", "shingle"))
-        .withColumn("previous", F.get("wanted", F.col("offset") - 1)).drop("wanted"))
+    starts = cut_lineage(telling_shingles(items))
     if starts.count() <= MAX_BROADCAST_SHINGLES:
         starts, items = F.broadcast(starts), F.broadcast(items)
 
@@ -105,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     def blocks(fingerprint: str) -> Column:
         return F.posexplode(F.array(*[
-            F.shiftrightunsigned(fingerprint, 4 * i).bitwiseAND(F.lit(15)) for i in range(BLOCKS)]))
+            F.shiftrightunsigned(fingerprint, 2 * i).bitwiseAND(F.lit(3)) for i in range(BLOCKS)]))
 
     bits = F.bit_count(F.col("print").bitwiseXOR(F.col("wanted_print")))
     found = (windows.select("*", blocks("print").alias("block", "value"))

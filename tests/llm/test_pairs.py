@@ -2,6 +2,7 @@
 small rows made up for these tests, against brute force where there is a rule."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,7 +107,7 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: round(r.similarity, 3) for r in rows} == {1: 1.0, 2: round(35 / 37, 3)}
     assert decontamination.find_leaks(table(spark, []), bench).count() == 0
     with pytest.raises(ValueError):
-        decontamination.find_leaks(table(spark, texts), bench, radius=20)
+        decontamination.find_leaks(table(spark, texts), bench, radius=32)
 
 
 def test_recurring_lines_with_a_variable_field(spark):
@@ -140,3 +141,38 @@ def test_sentences_that_differ_in_a_word_stay(spark, copies):
     docs = table(spark, texts).withColumn("drops", F.lit("x")).withColumn("drops_of", F.lit(1))
     rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert all(rows[i] == "\n".join(t.split("\n")[::2]) for i, t in texts if i) and rows[0] == texts[0][1]
+
+
+def test_changed_benchmark_passages_match_brute_force(spark):
+    r = random.Random(12)
+    phrase = "choose the best answer to each of the questions below"
+    items = [(i, f"{phrase} {' '.join(prose(500 + i, r.randint(12, 40)))}") for i in range(60)]
+    texts = [(1000, f"{' '.join(prose(900, 30))} {phrase} {' '.join(prose(901, 30))}")]
+    for i, item in items:
+        words = item.split()
+        for _ in range(r.randint(0, 4)):
+            words[r.randrange(len(words))] = "changed"
+        texts.append((i, " ".join(prose(600 + i, r.randint(0, 30)) + words + prose(700 + i, r.randint(0, 30)))))
+
+    def similarity(a, b):
+        shared = sum((a & b).values())
+        return shared / (a.total() + b.total() - shared)
+
+    grams = lambda words: [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+    want = set()
+    for doc, text in texts:
+        of = grams(text.split())
+        for item, passage in items:
+            wanted = grams(passage.split())
+            # Words are only replaced, so the best window starts at a shared place.
+            best = max((similarity(Counter(of[k:k + len(wanted)]), Counter(wanted)) for k in range(len(of))))
+            if best >= 0.8:
+                want.add((doc, item, round(best, 6)))
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(x.doc_id, x.item_id, round(x.similarity, 6)) for x in found} == want
+    assert 20 < len(want) < 60
+    # The phrase that all items share lays windows for none of them.
+    keyed = spark.createDataFrame([(i, [k, k + 1, *range(100 * i + 1000, 100 * i + 1008)]) for i in range(50) for k in [7]],
+                                  "item_key long, wanted array<long>")
+    assert decontamination.telling_shingles(keyed).where("shingle < 1000").count() == 0
