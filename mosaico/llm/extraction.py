@@ -15,6 +15,7 @@ leaves up.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -89,6 +90,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Parsed([Node("", -1, 0, 0, [0] * len(HINTS))])
         self.open = [0]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # in ``open``, by tag
         self.silent = 0  # open elements whose text is never shown
         self.seen: set[str] = set()  # of html, head and body
 
@@ -96,18 +98,17 @@ class PageParser(HTMLParser):
         for i in self.open[at:]:
             tag = self.page.nodes[i].tag
             self.silent -= tag in NEVER_TEXT
+            self.places[tag].pop()
             if tag not in INLINE:
                 self.page.texts.append((-1, ""))
         del self.open[at:]
 
     def find_open(self, tag: str, within: set[str]) -> int | None:
-        for at in range(len(self.open) - 1, 0, -1):
-            name = self.page.nodes[self.open[at]].tag
-            if name == tag:
-                return at
-            if name in within:
-                return None
-        return None
+        """Where the innermost open ``tag`` is, unless a tag of ``within`` is open inside it."""
+        if not self.places[tag]:
+            return None
+        at = self.places[tag][-1]
+        return None if any(self.places[w] and self.places[w][-1] > at for w in within) else at
 
     def enter_body(self) -> None:
         """Content starts: end an open head, and open a body if the page left it out."""
@@ -159,6 +160,7 @@ class PageParser(HTMLParser):
         nodes.append(Node(tag, self.open[-1], len(self.open), up.children, hints,
                           any(k == "data-main" for k, _ in attrs)))
         up.children += 1
+        self.places[tag].append(len(self.open))
         self.open.append(len(nodes) - 1)
         self.silent += tag in NEVER_TEXT
 

@@ -93,8 +93,10 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = cut_lineage(seen.select("id", "line").join(templates, "line"))
     recurring = (placed.groupBy("template", "id").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("keeper"))
-                 .where(F.col("docs") >= min_docs))
-    return (placed.join(recurring, "template").where(F.col("id") != F.col("keeper"))
+                 .where(F.col("docs") >= min_docs)
+                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")  # a template may be in any share of the documents
+    return (placed.withColumn("salt", salt).join(recurring, ["template", "salt"]).where(F.col("id") != F.col("keeper"))
             .select("id", "line").distinct())
 
 

@@ -22,16 +22,12 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixing.words_taken(mix).withColumnRenamed("id", "doc_id")
 
 
-def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after the corpus
-    was committed as one batch of inserts to a new store."""
-    store = new_run_dir(spark, "token-counts")
+def counted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its number of tokens, as token totals take it."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    inserts = read_table(spark, source_dir, "documents").select(
-        "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
-        token_counts.count_tokens(F.col("text"), vocabulary).alias("tokens"), F.lit(1).alias("sign"))
-    token_counts.commit_batch(inserts, store, "corpus")
-    return token_counts.token_totals(spark, store)
+    return read_table(spark, source_dir, "documents").select(
+        "doc_id", "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
+        token_counts.count_tokens(F.col("text"), vocabulary).alias("tokens"))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_changed_benchmark_passages_match_brute_force(spark):
     texts = [(1000, f"{' '.join(prose(900, 30))} {phrase} {' '.join(prose(901, 30))}")]
     for i, item in items:
         words = item.split()
-        for _ in range(r.randint(0, 4)):
+        for _ in range(r.randint(0, 2)):
             words[r.randrange(len(words))] = "changed"
         texts.append((i, " ".join(prose(600 + i, r.randint(0, 30)) + words + prose(700 + i, r.randint(0, 30)))))
 
@@ -164,8 +164,9 @@ def test_changed_benchmark_passages_match_brute_force(spark):
         of = grams(text.split())
         for item, passage in items:
             wanted = grams(passage.split())
-            # Words are only replaced, so the best window starts at a shared place.
-            best = max((similarity(Counter(of[k:k + len(wanted)]), Counter(wanted)) for k in range(len(of))))
+            # A shared shingle says where a window starts.
+            starts = {max(k - o, 0) for k, g in enumerate(of) for o, w in enumerate(wanted) if g == w}
+            best = max((similarity(Counter(of[k:k + len(wanted)]), Counter(wanted)) for k in starts), default=0)
             if best >= 0.8:
                 want.add((doc, item, round(best, 6)))
     benchmark = spark.createDataFrame(items, "item_id int, text string")

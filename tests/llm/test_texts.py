@@ -3,6 +3,7 @@ on small rows made up for these tests."""
 
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -87,6 +88,15 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r[0] for r in pages.select(extraction.extract(F.col("html"), trees)).collect()] == [article] * len(bare)
 
 
+def test_pages_with_very_many_unclosed_elements_are_read_in_one_pass():
+    for html in ("<div>" * 100_000 + "end", "<span><p>word " * 50_000, "<ul><li>x" * 50_000):
+        page = extraction.parse(html)
+        start = time.perf_counter()
+        again = extraction.parse(html)
+        assert time.perf_counter() - start < 15  # a search of all open elements takes minutes
+        assert len(again.nodes) == len(page.nodes) > 50_000
+
+
 def test_archive_round_trip(spark, scratch):
     same = "<p>é</p>" * 50
     rows = [(3, "http://a/\r\nX: y", same), (1, "http://b/", same), (9000, None, same), (2, "u", None), (4, "v", ""),
