@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, source_dir)`` and works on everything the stage
 before it kept. ``run`` writes each stage's result to the shared folder and
 rereads it, so a lost executor never repeats an earlier stage.
+
+Null texts count as empty and go with the first stage, so do texts without words.
+Rows that repeat an id are one document in the stages on copies and passages; rows
+without an id are never taken for a copy or a leak. Extra columns are kept as they
+are. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -42,7 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents in the mix, with ``taken``: how many of their words it
-    takes, repeats counted."""
+    takes, repeats counted. It replaces a column of that name."""
+    docs = docs.drop("taken")
     taken = (mixing.words_taken(mixing.mix_sources(docs)).where(F.col("taken") > 0)
              .groupBy(F.col("id").alias("_id")).agg(F.sum("taken").alias("taken")))
     return docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_id"))).select(*docs.columns, "taken")
