@@ -39,6 +39,7 @@ from mosaico.plans import teleradiology as tele_plan
 from mosaico.plans import tickets as tickets_plan
 from mosaico.plans import vaccinations as vacc_plan
 from mosaico.plans import visits as visits_plan
+from mosaico.plans.privacy import honour_erasures
 from mosaico.schemas import (EXAMS_KEY, EXAMS_OUT, LEDGER_KEY, LEDGER_OUT, PATIENTS_KEY,
                              PATIENTS_OUT, TELERADIOLOGY_KEY, TELERADIOLOGY_OUT, TICKET_FIELDS_KEY,
                              TICKET_FIELDS_OUT, TICKETS_KEY, TICKETS_OUT, VACCINATIONS_OUT,
@@ -73,6 +74,10 @@ class TableSpec:
     order: tuple[str, ...] = field(default=())
     # Upserted tables lie in ranges of this column, a number that few rows share.
     range_of: str | None = None
+    # How the table knows a patient, and what goes when the patient is erased: these
+    # columns, or the whole row.
+    person_key: tuple[str, ...] = field(default=())
+    person_cols: tuple[str, ...] = field(default=())
 
 
 def _upsert(keys, cols):
@@ -80,19 +85,24 @@ def _upsert(keys, cols):
 
 
 VISITS = TableSpec("atendimentos", VISITS_OUT, VISITS_KEY, _upsert(VISITS_KEY, ["cd_paciente"]),
-                   update_cols=("cd_paciente",))
+                   update_cols=("cd_paciente",), person_key=("cd_empresa", "cd_paciente"),
+                   person_cols=("cd_paciente",))
 EXAMS = TableSpec("exames", EXAMS_OUT, EXAMS_KEY,
                   lambda t, b: insert_ignore(t, b, EXAMS_KEY, ["ds_material", "ds_lote"]),
                   insert_only=True, order=("ds_material", "ds_lote"))
 PATIENTS = TableSpec("pacientes", PATIENTS_OUT, PATIENTS_KEY,
-                     _upsert(PATIENTS_KEY, ["ds_paciente"]), update_cols=("ds_paciente",))
+                     _upsert(PATIENTS_KEY, ["ds_paciente"]), update_cols=("ds_paciente",),
+                     person_key=("cd_empresa", "cd_paciente"))
 TELERADIOLOGY = TableSpec("teleradiologia", TELERADIOLOGY_OUT, TELERADIOLOGY_KEY,
                           lambda t, b: upsert_all_except(t, b, TELERADIOLOGY_KEY, ["cd_empresa"]),
-                          tenant_col=None, range_of="cd_exame")
+                          tenant_col=None, range_of="cd_exame", person_key=("cd_exame",),
+                          person_cols=("paciente",))
 LEDGER = TableSpec("lancamentos", LEDGER_OUT, LEDGER_KEY,
                    _upsert(LEDGER_KEY, ["ds_conta", "nr_realizado"]), tenant_col=None,
                    update_cols=("ds_conta", "nr_realizado"), range_of="cd_pagamento")
-VACCINATIONS = TableSpec("vacina_facil", VACCINATIONS_OUT, (), lambda t, b: b, tenant_col=None)
+VACCINATIONS = TableSpec("vacina_facil", VACCINATIONS_OUT, (), lambda t, b: b, tenant_col=None,
+                         person_key=("cd_paciente",),
+                         person_cols=("ds_paciente", "cd_paciente", "dt_nascimento"))
 TICKETS = TableSpec("chamados", TICKETS_OUT, TICKETS_KEY,
                     lambda t, b: insert_ignore(t, b, TICKETS_KEY), tenant_col=None,
                     insert_only=True)
@@ -283,13 +293,19 @@ def _fresh_warehouse(spark: SparkSession) -> str:
     return new_run_dir(spark, "warehouse")
 
 
+def _without_erased(spark: SparkSession, warehouse: str, src: Sources, spec: TableSpec, batch: DataFrame,
+                    source: str | None = None) -> DataFrame:
+    return honour_erasures(spark, warehouse, src, batch, spec.person_key, spec.person_cols, source)
+
+
 def visits_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None
                    ) -> DataFrame:
     """Load the visits of every registered tenant; returns the loaded table."""
     warehouse = warehouse or _fresh_warehouse(spark)
     src = Sources(spark, source_dir)
     dims = Dimensions(src)
-    load_tenant_table(spark, warehouse, VISITS, visits_plan.visits_batch(src, dims), src.tenants)
+    batch = _without_erased(spark, warehouse, src, VISITS, visits_plan.visits_batch(src, dims))
+    load_tenant_table(spark, warehouse, VISITS, batch, src.tenants)
     return read_table(spark, warehouse, VISITS)
 
 
@@ -309,8 +325,8 @@ def patients_refresh(spark: SparkSession, source_dir: str, warehouse: str | None
     warehouse = warehouse or _fresh_warehouse(spark)
     src = Sources(spark, source_dir)
     dims = Dimensions(src)
-    load_tenant_table(spark, warehouse, PATIENTS, patients_plan.patients_batch(src, dims),
-                      src.tenants)
+    batch = _without_erased(spark, warehouse, src, PATIENTS, patients_plan.patients_batch(src, dims))
+    load_tenant_table(spark, warehouse, PATIENTS, batch, src.tenants)
     return read_table(spark, warehouse, PATIENTS)
 
 
@@ -364,7 +380,8 @@ def teleradiology_refresh(spark: SparkSession, source_dir: str, warehouse: str |
     warehouse = warehouse or _fresh_warehouse(spark)
     src = Sources(spark, source_dir)
     batch = tele_plan.teleradiology_batch(src, Dimensions(src), source, date_from, date_to)
-    upsert_table(spark, warehouse, TELERADIOLOGY, batch)
+    upsert_table(spark, warehouse, TELERADIOLOGY,
+                 _without_erased(spark, warehouse, src, TELERADIOLOGY, batch, source))
     return read_table(spark, warehouse, TELERADIOLOGY)
 
 
@@ -382,7 +399,9 @@ def vaccinations_refresh(spark: SparkSession, source_dir: str, warehouse: str |
     """Rebuild the vaccination-clinic table; returns the table."""
     warehouse = warehouse or _fresh_warehouse(spark)
     src = Sources(spark, source_dir)
-    reload_table(spark, warehouse, VACCINATIONS, vacc_plan.vaccinations_batch(src, Dimensions(src)))
+    batch = vacc_plan.vaccinations_batch(src, Dimensions(src))
+    reload_table(spark, warehouse, VACCINATIONS,
+                 _without_erased(spark, warehouse, src, VACCINATIONS, batch, vacc_plan.DEFAULT_SOURCE))
     return read_table(spark, warehouse, VACCINATIONS)
 
 
