@@ -5,9 +5,9 @@ before it kept. ``run`` writes each stage's result to the shared folder and
 rereads it, so a lost executor never repeats an earlier stage.
 
 Null texts count as empty and go with the first stage, so do texts without words.
-Rows that repeat an id are one document in the stages on copies and passages; rows
-without an id are never taken for a copy or a leak. Extra columns are kept as they
-are. Empty tables give an empty result.
+Rows are told apart by id, source and text together, so rows that repeat an id or have
+none are documents of their own. Of rows equal in all three, one stays. Extra columns
+are kept as they are. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -16,10 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mosaico.llm import decontamination, line_templates, mixing, quality, simhash
-from mosaico.llm.text import read_table
+from mosaico.llm.text import cut_lineage, free_names, read_table
 from mosaico.session import written
 
 
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells its documents apart, and that column's name.
+    Keys come in the order of the ids, nulls last. Two 64-bit hashes stand for source
+    and text."""
+    name, = free_names(docs, "_key")
+    content = [F.col("source").isNull(), F.col("source"), F.col("text")]
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                   F.xxhash64(F.lit(1), *content).alias("h1"), F.xxhash64(F.lit(2), *content).alias("h2"))
+    return docs.withColumn(name, key), name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     return quality.keep_good(docs)
@@ -32,26 +43,35 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Rows that
-    repeat an id are one document and stay together."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group."""
+    keyed, key = with_key(docs)
+    groups = cut_lineage(simhash.near_duplicates(keyed, id_col=key, shingle=4, max_distance=4))
+    surplus = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    kept = keyed.join(surplus, key, "left_anti")
+    repeated = cut_lineage(groups.where(F.col(key) == F.col("component_id"))
+                           .groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not repeated.isEmpty():  # equal rows share their key
+        one_each = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").unionByName(one_each)
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_key(docs)
+    leaks = decontamination.find_leaks(keyed, read_table(spark, source_dir, "benchmark"), id_col=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents in the mix, with ``taken``: how many of their words it
-    takes, repeats counted. It replaces a column of that name."""
+    takes, repeats counted. It replaces a column of that name. Equal rows share
+    what is taken of them evenly, rounded up."""
     docs = docs.drop("taken")
-    taken = (mixing.words_taken(mixing.mix_sources(docs)).where(F.col("taken") > 0)
-             .groupBy(F.col("id").alias("_id")).agg(F.sum("taken").alias("taken")))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_id"))).select(*docs.columns, "taken")
+    keyed, key = with_key(docs)
+    taken = (mixing.words_taken(mixing.mix_sources(keyed, id_col=key)).groupBy(F.col("id").alias(key))
+             .agg(F.ceil(F.avg("taken")).alias("taken")).where(F.col("taken") > 0))
+    return keyed.join(taken, key).select(*docs.columns, "taken")
 
 
 STAGES = [
