@@ -104,20 +104,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .withColumn("wanted_print", simhash(F.col("wanted")))
         .withColumn("item_key", F.xxhash64("item", "wanted")))
     starts = cut_lineage(telling_shingles(items))
-    if starts.count() <= MAX_BROADCAST_SHINGLES:
+    small = starts.count() <= MAX_BROADCAST_SHINGLES
+    if small:
         starts, items = F.broadcast(starts), F.broadcast(items)
 
     hashed = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")),
                            "_text", "hashes")
-    begins_run = ~F.coalesce(F.get("hashes", F.col("at") - 1) == F.col("previous"), F.lit(False))
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    before = F.get("hashes", F.col("at") - 1)
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word")
+    window = F.slice("hashes", F.col("first_word") + 1, F.col("length")).alias("window")
     # The outer form, as Spark would otherwise test for empty arrays before the
     # words are a column, and cut them out of the text once for every shingle.
-    windows = (hashed.select("id", "hashes", F.posexplode_outer("hashes").alias("at", "shingle"))
-               .join(starts, "shingle").where(begins_run)
-               .select("id", "item_key", start.alias("first_word"),
-                       F.slice("hashes", start + 1, F.col("length")).alias("window"))
-               .dropDuplicates(["id", "item_key", "first_word"]))
+    shingles = hashed.select("id", "hashes", F.posexplode_outer("hashes").alias("at", "shingle"))
+    if not small:  # the join below shuffles, so each shingle leaves its text behind
+        shingles = shingles.select("id", "at", "shingle", before.alias("before"))
+        before = F.col("before")
+    begins_run = ~F.coalesce(before == F.col("previous"), F.lit(False))
+    found_at = shingles.join(starts, "shingle").where(begins_run)
+    if small:
+        windows = found_at.select("id", "hashes", "item_key", "length", start)
+    else:
+        places = found_at.select(F.col("id").alias("_id"), "item_key", "length", start).distinct()
+        windows = hashed.join(places, F.col("id").eqNullSafe(F.col("_id")))
+    windows = (windows.select("id", "item_key", "first_word", window)
+               .dropDuplicates(["id", "item_key", "first_word", "window"]))
     windows = windows.withColumn("print", simhash(F.col("window")))
 
     def blocks(fingerprint: str) -> Column:
@@ -129,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
              .join(items.select("*", blocks("wanted_print").alias("block", "value")),
                    ["item_key", "block", "value"])
              .where(bits <= radius)
-             .dropDuplicates(["id", "item_key", "first_word"])
+             .dropDuplicates(["id", "item_key", "first_word", "window"])
              .withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted")))
              .where(F.col("similarity") >= similarity))
     best = F.max(F.struct("similarity", (-bits).alias("bits"), (-F.col("first_word")).alias("at")))

@@ -94,17 +94,20 @@ def test_each_repeated_text_is_kept_once(spark):
     assert left == {1: texts[0][1].encode(), 2: texts[1][1].encode(), 3: f"{body}\n".encode(), 7: b""}
 
 
-def test_benchmark_passages(spark):
+@pytest.mark.parametrize("broadcast_shingles", [1_000_000, 0])
+def test_benchmark_passages(spark, monkeypatch, broadcast_shingles):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast_shingles)
     item = prose(4, 40)
     near = item[:39] + ["other"]
     far = item[:18] + prose(5, 22)
     texts = [(1, " ".join(prose(6, 30) + item + prose(7, 9))), (2, " ".join(prose(8, 3) + near).upper()),
-             (3, " ".join(far)), (4, " ".join(prose(9, 90))), (5, None), (6, ""), (1, " ".join(item))]
+             (3, " ".join(far)), (4, " ".join(prose(9, 90))), (5, None), (6, ""), (1, " ".join(item)),
+             *[(None, " ".join(item[:5] + prose(500 + i, 35))) for i in range(20)], (None, " ".join(item))]
     bench = spark.createDataFrame([(70, " ".join(item), 1), (71, "too short", 1), (72, None, 1)],
                                   "item_id long, text string, key int")
     rows = decontamination.find_leaks(table(spark, texts), bench).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 70), (2, 70)}
-    assert {r.doc_id: round(r.similarity, 3) for r in rows} == {1: 1.0, 2: round(35 / 37, 3)}
+    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 70), (2, 70), (None, 70)}
+    assert {r.doc_id: round(r.similarity, 3) for r in rows} == {1: 1.0, 2: round(35 / 37, 3), None: 1.0}
     assert decontamination.find_leaks(table(spark, []), bench).count() == 0
     with pytest.raises(ValueError):
         decontamination.find_leaks(table(spark, texts), bench, radius=32)
