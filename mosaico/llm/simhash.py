@@ -206,7 +206,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     def links(groups: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(g, max_distance)] for g in groups])
 
-    keyed = cut_lineage(fingerprints.select(
+    # A fingerprint is a few bytes and gives about a hundred keys, so rows are dealt to
+    # as many tasks as a shuffle has before the keys are made.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = cut_lineage(fingerprints.repartition(tasks, "fingerprint").select(
         "fingerprint", F.explode(keys("fingerprint")).alias("key")))
     crowded = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("n"))
                           .where(F.col("n") > crowd).select("key"))
