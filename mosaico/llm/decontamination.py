@@ -15,11 +15,18 @@ A passage is looked for in windows of its own length:
 3. What the lookup finds is measured exactly: shared shingles over all
    shingles, each weighted by how often it occurs.
 
+A benchmark too large to broadcast is searched for in blocks of items, one after the
+other. Each block is one more pass over the documents' shingles, which are then kept,
+so the cost grows with the documents times the blocks and no text is ever shuffled
+once for each of its shingles.
+
 Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,9 +91,41 @@ def telling_shingles(items: DataFrame) -> DataFrame:
         F.when(F.col("before.offset") == F.col("offset") - 1, F.col("before.shingle")).alias("previous"))
 
 
+def similar_windows(hashed: DataFrame, starts: DataFrame, items: DataFrame, similarity: float,
+                    radius: int) -> DataFrame:
+    """Windows of the texts in ``hashed`` that resemble an item: ``id``, ``item``,
+    ``first_word``, ``similarity`` and ``differing_bits``. ``starts`` (see
+    ``telling_shingles``) and ``items`` are broadcast."""
+    begins_run = ~F.coalesce(F.get("hashes", F.col("at") - 1) == F.col("previous"), F.lit(False))
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    # The outer form, as Spark would otherwise test for empty arrays before the
+    # words are a column, and cut them out of the text once for every shingle.
+    windows = (hashed.select("id", "text_key", "hashes", F.posexplode_outer("hashes").alias("at", "shingle"))
+               .join(F.broadcast(starts), "shingle").where(begins_run)
+               .select("id", "text_key", "item_key", start.alias("first_word"),
+                       F.slice("hashes", start + 1, F.col("length")).alias("window"))
+               .dropDuplicates(["id", "text_key", "item_key", "first_word"]))
+    windows = windows.withColumn("print", simhash(F.col("window")))
+
+    def blocks(fingerprint: str) -> Column:
+        return F.posexplode(F.array(*[
+            F.shiftrightunsigned(fingerprint, 2 * i).bitwiseAND(F.lit(3)) for i in range(BLOCKS)]))
+
+    bits = F.bit_count(F.col("print").bitwiseXOR(F.col("wanted_print")))
+    indexed = F.broadcast(items).select("*", blocks("wanted_print").alias("block", "value"))
+    return (windows.select("*", blocks("print").alias("block", "value"))
+            .join(indexed, ["item_key", "block", "value"])
+            .where(bits <= radius)
+            .dropDuplicates(["id", "text_key", "item_key", "first_word"])
+            .withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted")))
+            .where(F.col("similarity") >= similarity)
+            .select("id", "item", "first_word", "similarity", bits.alias("differing_bits")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-               similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
+               similarity: float = SIMILARITY, radius: int = RADIUS,
+               block_shingles: int = MAX_BROADCAST_SHINGLES) -> DataFrame:
     """One row per document and benchmark item found in it: ``id_col``,
     ``item_col``, ``first_word`` (where the best window starts, from 0),
     ``similarity`` and ``differing_bits``.
@@ -94,6 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Items of fewer than five words hold no shingle and are not looked for. Null
     texts match nothing. Rows that repeat an id count as one document; a null id
     is an id. Other columns are not read. Empty tables give an empty result.
+
+    Items are broadcast in blocks of about ``block_shingles`` shingles.
     """
     if not 0 <= radius <= RADIUS:
         raise ValueError(f"{BLOCKS} blocks find fingerprints within {RADIUS} bits, not {radius}")
@@ -104,35 +145,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         .withColumn("wanted_print", simhash(F.col("wanted")))
         .withColumn("item_key", F.xxhash64("item", "wanted")))
     starts = cut_lineage(telling_shingles(items))
-    if starts.count() <= MAX_BROADCAST_SHINGLES:
-        starts, items = F.broadcast(starts), F.broadcast(items)
-
     hashed = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")),
                            "_text", "hashes")
-    begins_run = ~F.coalesce(F.get("hashes", F.col("at") - 1) == F.col("previous"), F.lit(False))
-    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-    # The outer form, as Spark would otherwise test for empty arrays before the
-    # words are a column, and cut them out of the text once for every shingle.
-    windows = (hashed.select("id", "hashes", F.posexplode_outer("hashes").alias("at", "shingle"))
-               .join(starts, "shingle").where(begins_run)
-               .select("id", "item_key", start.alias("first_word"),
-                       F.slice("hashes", start + 1, F.col("length")).alias("window"))
-               .dropDuplicates(["id", "item_key", "first_word"]))
-    windows = windows.withColumn("print", simhash(F.col("window")))
-
-    def blocks(fingerprint: str) -> Column:
-        return F.posexplode(F.array(*[
-            F.shiftrightunsigned(fingerprint, 2 * i).bitwiseAND(F.lit(3)) for i in range(BLOCKS)]))
-
-    bits = F.bit_count(F.col("print").bitwiseXOR(F.col("wanted_print")))
-    found = (windows.select("*", blocks("print").alias("block", "value"))
-             .join(items.select("*", blocks("wanted_print").alias("block", "value")),
-                   ["item_key", "block", "value"])
-             .where(bits <= radius)
-             .dropDuplicates(["id", "item_key", "first_word"])
-             .withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted")))
-             .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-bits).alias("bits"), (-F.col("first_word")).alias("at")))
+    # Texts that share an id keep their windows apart. The key is made before the
+    # shingles become rows, once for each text.
+    hashed = hashed.withColumn("text_key", F.xxhash64("hashes"))
+    n_shingles = items.agg(F.coalesce(F.sum(F.size("wanted")), F.lit(0))).first()[0]
+    n_blocks = max(1, -(-n_shingles // block_shingles))
+    if n_blocks == 1:
+        found = similar_windows(hashed, starts, items, similarity, radius)
+    else:
+        hashed = cut_lineage(hashed)
+        in_block = lambda df, i: df.where(F.pmod("item_key", F.lit(n_blocks)) == i)
+        found = reduce(DataFrame.unionByName, [
+            cut_lineage(similar_windows(hashed, in_block(starts, i), in_block(items, i), similarity, radius))
+            for i in range(n_blocks)])
+    best = F.max(F.struct("similarity", (-F.col("differing_bits")).alias("bits"),
+                          (-F.col("first_word")).alias("at")))
     return (found.groupBy("id", "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col),
                     (-F.col("best.at")).alias("first_word"), "best.similarity",

@@ -173,6 +173,10 @@ def test_changed_benchmark_passages_match_brute_force(spark):
     found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
     assert {(x.doc_id, x.item_id, round(x.similarity, 6)) for x in found} == want
     assert 20 < len(want) < 60
+    one_id = decontamination.find_leaks(table(spark, [(7, text) for _, text in texts]), benchmark).collect()
+    assert {x.item_id for x in one_id} == {item for _, item, _ in want}
+    in_blocks = decontamination.find_leaks(table(spark, texts), benchmark, block_shingles=400)
+    assert sorted(map(tuple, in_blocks.collect())) == sorted(map(tuple, found))
     # The phrase that all items share lays windows for none of them.
     keyed = spark.createDataFrame([(i, [k, k + 1, *range(100 * i + 1000, 100 * i + 1008)]) for i in range(50) for k in [7]],
                                   "item_key long, wanted array<long>")
