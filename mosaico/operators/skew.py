@@ -23,18 +23,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mosaico.session import written
+from mosaico.operators.storage import path_exists
+from mosaico.session import new_run_dir, written
+from mosaico.sources.tables import Sources
 
 DEFAULT_THRESHOLD = 100_000
 DEFAULT_SALTS = 32
 MAX_BROADCAST_HOT_KEYS = 1_000_000
 
+# Where the hot keys of landed extracts were saved, by session, folder, table, keys and
+# threshold. They only decide how rows are spread, never a result, so they may be
+# reused even if an extract is landed again in the same folder.
+_SAVED: dict[tuple, str] = {}
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Keys of ``df`` holding more than ``threshold`` rows."""
     return df.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
 
 
+def extract_hot_keys(src: Sources, table: str, keys: Sequence[str],
+                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame | None:
+    """Hot keys of a landed extract, counted once per session. None if ``src`` takes
+    the table from elsewhere, such as a micro-batch."""
+    if table in src.overrides:
+        return None
+    name = (src.spark.sparkContext.applicationId, src.source_dir, table, *keys, threshold)
+    if name not in _SAVED or not path_exists(src.spark, _SAVED[name]):
+        path = new_run_dir(src.spark, "hot-keys")
+        hot_keys(src.table(table), keys, threshold).write.parquet(path)
+        _SAVED[name] = path
+    return src.spark.read.schema(src.table(table).select(*keys).schema).parquet(_SAVED[name])
+
+
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner",
                 hot: DataFrame | None = None, threshold: int = DEFAULT_THRESHOLD,
                 salts: int = DEFAULT_SALTS) -> DataFrame:

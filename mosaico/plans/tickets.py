@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mosaico.functions.columns import hours_between, month_text, parse_time_text
-from mosaico.operators.relational import join_null_safe
+from mosaico.operators.backlog import daily_backlog
 from mosaico.schemas import TICKET_FIELDS, TICKET_FIELDS_OUT, TICKETS_OUT
 from mosaico.sources.tables import Sources
 
@@ -182,28 +182,8 @@ def ticket_sla_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_open_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets open at the end of each day, from the first to the last creation day."""
-    from pyspark.sql import Window
-    t = (_times(_tickets(spark, source_dir)).where(F.col("created").isNotNull())
-         .select(F.to_date("created").alias("c"), F.to_date("closed").alias("x")))
-    # A ticket leaves the backlog at the end of the later of its creation and
-    # closing days; a ticket never closed stays in it.
-    events = t.select(F.col("c").alias("day"), F.lit(1).alias("nc"), F.lit(0).alias("nx"),
-                      F.lit(0).alias("gone")).unionByName(
-        t.where(F.col("x").isNotNull()).select(F.col("x").alias("day"), F.lit(0).alias("nc"),
-                                               F.lit(1).alias("nx"), F.lit(0).alias("gone"))
-    ).unionByName(
-        t.where(F.col("x").isNotNull()).select(F.greatest("c", "x").alias("day"),
-                                               F.lit(0).alias("nc"), F.lit(0).alias("nx"),
-                                               F.lit(1).alias("gone")))
-    per_day = events.groupBy("day").agg(F.sum("nc").alias("n_created"),
-                                        F.sum("nx").alias("n_closed"), F.sum("gone").alias("g"))
-    span = t.agg(F.min("c").alias("lo"), F.max("c").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    cal = join_null_safe(days, per_day, ["day"]).fillna(0, ["n_created", "n_closed", "g"])
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cal.select("day", (F.sum("n_created").over(upto) - F.sum("g").over(upto))
-                      .cast("bigint").alias("n_open"),
-                      F.col("n_created").cast("bigint"), F.col("n_closed").cast("bigint"))
+    return (daily_backlog(_times(_tickets(spark, source_dir)), F.to_date("created"), F.to_date("closed"))
+            .withColumnRenamed("n_opened", "n_created").select("day", "n_open", "n_created", "n_closed"))
 
 
 __all__ = ["TICKETS_OUT", "TICKET_FIELDS_OUT"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mosaico.functions.columns import decode_codes, legacy_timestamp_text, timestamp_text
 from mosaico.functions.labels import VISIT_STATUS
 from mosaico.operators.dims import Dimensions
-from mosaico.operators.skew import DEFAULT_THRESHOLD, salted_join
+from mosaico.operators.skew import DEFAULT_THRESHOLD, extract_hot_keys, salted_join
 from mosaico.schemas import MILESTONES, VISITS_OUT
 from mosaico.sources.tables import Sources
 
@@ -38,7 +38,7 @@ def visit_rows(src: Sources, dims: Dimensions, where: Column | None = None,
     places = dims.codes("localizacao", "cd_localizacao").select(
         "ds_source", "cd_localizacao", "cd_localizacao_label")
     known = salted_join(v, src.patients.select(PATIENT_KEY).distinct(), PATIENT_KEY,
-                        threshold=hot_threshold)
+                        hot=extract_hot_keys(src, "visits", PATIENT_KEY, hot_threshold), threshold=hot_threshold)
     j = (known.join(rooms, ["ds_source", "cd_sala"])
          .join(performer, ["ds_source", "cd_medico"])
          .join(alerts, ["ds_source", "nr_aviso"], "left")
