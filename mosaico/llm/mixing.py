@@ -104,7 +104,9 @@ def place_slots(targets: DataFrame, slot_range: int = SLOT_RANGE) -> DataFrame:
     ranges = (drawn.groupBy("stream", "range").agg(F.count("*").alias("n"))
               .select("stream", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     inside = F.row_number().over(Window.partitionBy("stream", "range").orderBy("turn"))
-    ranked = (drawn.withColumn("inside", inside).join(ranges, ["stream", "range"])
+    # Spark takes what is unfolded from a few rows for small and would broadcast it,
+    # but slots grow with the corpus. So both joins on them are asked to shuffle.
+    ranked = (drawn.withColumn("inside", inside).join(ranges.hint("merge"), ["stream", "range"])
               .withColumn("rank", F.col("before") + F.col("inside") - 1))
     share = lambda rank: F.expr(f"(cast({rank} as decimal(18,0)) * cast(slots as decimal(18,0))) div points")
     return (ranked.withColumn("slot", share("rank")).where(F.col("slot") < share("rank + 1"))
@@ -161,7 +163,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("from", F.greatest(F.col("start"), F.col("block") * block))
               .withColumn("to", F.least(F.col("end"), (F.col("block") + 1) * block))
               .withColumn("slot", F.col("pass") * F.col("blocks") + F.col("block")))
-    schedule = pieces.join(place_slots(targets), ["stream", "slot"]).select(
+    schedule = pieces.join(place_slots(targets).hint("merge"), ["stream", "slot"]).select(
         "place", "stream", "start", "id", (F.col("from") - F.col("start")).alias("first_word"),
         (F.col("to") - F.col("from")).alias("n_words"))
     return Mix(documents.drop("wanted", "blocks"), schedule)
